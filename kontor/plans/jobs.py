@@ -125,3 +125,43 @@ def article_views_rolling_days(spark: SparkSession, tables_dir: str) -> DataFram
 
 def top_articles_per_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_articles_per_category_day(inputs.gated_articles(spark, tables_dir))
+
+
+# Consecutive batch dates merged per step when a job replays the whole history at once.
+REPLAY_DATES_PER_STEP = 32
+
+
+def order_latest_version(spark: SparkSession, tables_dir: str,
+                         dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
+    """Merge all raw order batches, ascending, into a persistent current-orders table."""
+    from kontor.plans.merges import merge_order_batches
+    from kontor.session import run_folder
+    cur = merge_order_batches(spark, inputs.raw_orders(spark, tables_dir),
+                              run_folder(spark, "order_latest_version"), dates_per_step)
+    return cur.select("order_id", "customer_id", "product_id", "amount", "quantity", "order_date",
+                      "status", "channel", "batch_date", "versions")
+
+
+def customer_dim_upsert(spark: SparkSession, tables_dir: str,
+                        dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
+    """Merge account change sets by date into a persistent dimension keyed by id."""
+    from kontor.plans.merges import merge_customer_changes
+    from kontor.session import run_folder
+    return merge_customer_changes(spark, inputs.accounts(spark, tables_dir),
+                                  run_folder(spark, "customer_dim_upsert"), dates_per_step)
+
+
+def cancellation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.operators.versions import latest_orders
+    return reports.cancellation_rates(latest_orders(inputs.raw_orders(spark, tables_dir)))
+
+
+def email_domain_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.operators.versions import current_customers
+    return reports.email_domain_distribution(current_customers(inputs.accounts(spark, tables_dir)))
+
+
+def inactive_customers(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    from kontor.operators.versions import current_customers
+    return reports.inactive_customers(current_customers(inputs.accounts(spark, tables_dir)),
+                                      inputs.facts_core(spark, tables_dir), as_of)

@@ -243,3 +243,53 @@ UNION ALL SELECT 'articles', 'duplicates', (SELECT count(*) FROM articles) - (SE
 UNION ALL SELECT 'articles', 'null_article_id', count(*) FROM (SELECT DISTINCT * FROM articles) WHERE article_id IS NULL
 UNION ALL SELECT 'articles', 'rows_out', count(*) FROM (SELECT DISTINCT * FROM articles) WHERE article_id IS NOT NULL
 """
+
+ORDER_LATEST_VERSION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_orders WHERE order_id IS NOT NULL),
+v AS (SELECT order_id, count(*) AS versions FROM d GROUP BY ALL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC,
+        status ASC NULLS FIRST, channel ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+        product_id ASC NULLS FIRST, amount ASC NULLS FIRST, quantity ASC NULLS FIRST,
+        order_date ASC NULLS FIRST) AS rn FROM d) WHERE rn = 1)
+SELECT order_id, customer_id, product_id, amount, quantity, order_date, status, channel,
+       batch_date, versions
+FROM l JOIN v USING (order_id)
+"""
+
+CURRENT_CUSTOMERS_CTE = """
+cur AS (SELECT id, name, email, segment, created_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+            email ASC NULLS FIRST, segment ASC NULLS FIRST, name ASC NULLS FIRST,
+            created_at ASC NULLS FIRST, active ASC NULLS FIRST) AS rn
+  FROM reader_accounts) WHERE rn = 1 AND active)
+"""
+
+CUSTOMER_DIM_UPSERT_SQL = f"WITH {CURRENT_CUSTOMERS_CTE} SELECT * FROM cur"
+
+CANCELLATION_RATES_SQL = f"""
+WITH l AS ({ORDER_LATEST_VERSION_SQL}),
+n AS (SELECT date_trunc('month', order_date)::DATE AS month, lower(trim(channel)) AS channel,
+             lower(trim(status)) AS status FROM l WHERE order_date IS NOT NULL)
+SELECT month, channel, count(*) AS orders, count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'refunded') AS refunded,
+       (count(*) FILTER (WHERE status = 'cancelled') + count(*) FILTER (WHERE status = 'refunded'))
+         / count(*) AS cancel_share
+FROM n GROUP BY ALL
+"""
+
+EMAIL_DOMAIN_DISTRIBUTION_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}
+SELECT lower(trim(regexp_extract(email, '@(.+)$', 1))) AS domain,
+       count(DISTINCT id) AS customers,
+       count(DISTINCT id) FILTER (WHERE lower(trim(segment)) = 'premium') AS premium
+FROM cur GROUP BY ALL
+"""
+
+INACTIVE_CUSTOMERS_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}, {FACTS_CTE},
+s AS (SELECT customer_id AS id, max(order_date) AS last_order_at, count(*) AS orders_before,
+             count(*) FILTER (WHERE order_date >= TIMESTAMP '2025-01-01' - INTERVAL 90 DAY) AS recent
+      FROM facts WHERE order_date < TIMESTAMP '2025-01-01' GROUP BY ALL)
+SELECT DISTINCT cur.id, s.last_order_at, coalesce(s.orders_before, 0) AS orders_before
+FROM cur LEFT JOIN s USING (id) WHERE coalesce(s.recent, 0) = 0
+"""

@@ -1,0 +1,63 @@
+"""A table kept as numbered snapshot folders, committed atomically.
+
+Each change writes a complete new snapshot ``{root}/v=000042`` and commits it by writing a
+marker file afterwards. Readers take the highest committed snapshot, so a job stopped half-way
+leaves the previous snapshot current, and rerunning the change produces the same next snapshot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    versions = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_COMMITTED")):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+class SnapshotTable:
+    """A Parquet table whose every change is a new, atomically committed snapshot."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def version(self) -> int:
+        v = _committed_versions(self.spark, self.root)
+        return v[-1] if v else 0
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v={version:06d}"
+
+    def read(self) -> DataFrame:
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(v))
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next snapshot and mark it committed; returns its version.
+
+        ``df`` may read the current snapshot: it is written to a new folder, never in place.
+        """
+        v = self.version() + 1
+        path = self._path(v)
+        df.write.mode("overwrite").parquet(path)
+        fs, p = _fs(self.spark, path + "/_COMMITTED")
+        fs.create(p, True).close()
+        return v

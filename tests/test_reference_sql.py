@@ -30,6 +30,11 @@ CASES = {
     "batch_health": (jobs.batch_health, R.BATCH_HEALTH_SQL),
     "top_articles_per_category_day": (jobs.top_articles_per_category_day, R.TOP_ARTICLES_PER_CATEGORY_DAY_SQL),
     "quality_report": (jobs.quality_report_all, R.QUALITY_REPORT_SQL),
+    "order_latest_version": (jobs.order_latest_version, R.ORDER_LATEST_VERSION_SQL),
+    "customer_dim_upsert": (jobs.customer_dim_upsert, R.CUSTOMER_DIM_UPSERT_SQL),
+    "cancellation_rates": (jobs.cancellation_rates, R.CANCELLATION_RATES_SQL),
+    "email_domain_distribution": (jobs.email_domain_distribution, R.EMAIL_DOMAIN_DISTRIBUTION_SQL),
+    "inactive_customers": (jobs.inactive_customers, R.INACTIVE_CUSTOMERS_SQL),
 }
 
 
