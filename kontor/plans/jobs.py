@@ -165,3 +165,9 @@ def inactive_customers(spark: SparkSession, tables_dir: str, as_of: str = "2025-
     from kontor.operators.versions import current_customers
     return reports.inactive_customers(current_customers(inputs.accounts(spark, tables_dir)),
                                       inputs.facts_core(spark, tables_dir), as_of)
+
+
+def basic_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic-flow customer dimension over the active accounts."""
+    from kontor.plans import basic
+    return basic.customer_dim(inputs.accounts(spark, tables_dir))

@@ -293,3 +293,9 @@ s AS (SELECT customer_id AS id, max(order_date) AS last_order_at, count(*) AS or
 SELECT DISTINCT cur.id, s.last_order_at, coalesce(s.orders_before, 0) AS orders_before
 FROM cur LEFT JOIN s USING (id) WHERE coalesce(s.recent, 0) = 0
 """
+
+BASIC_CUSTOMER_DIM_SQL = """
+SELECT * FROM (SELECT DISTINCT id, name, email, created_at FROM reader_accounts WHERE active) c
+WHERE (id IS NOT NULL)::INT + (name IS NOT NULL)::INT + (email IS NOT NULL)::INT
+      + (created_at IS NOT NULL)::INT >= 2
+"""
