@@ -171,3 +171,25 @@ def basic_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic-flow customer dimension over the active accounts."""
     from kontor.plans import basic
     return basic.customer_dim(inputs.accounts(spark, tables_dir))
+
+
+def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_daily_customers(inputs.facts_core(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_amount_quantiles(inputs.facts_core(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.heavy_hitter_products(inputs.facts_core(spark, tables_dir))
+
+
+def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.amount_outliers(inputs.facts_core(spark, tables_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.session import work_root
+    work_root(spark)
+    return reports.identity_clusters(inputs.accounts(spark, tables_dir))

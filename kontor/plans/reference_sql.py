@@ -299,3 +299,14 @@ SELECT * FROM (SELECT DISTINCT id, name, email, created_at FROM reader_accounts
 WHERE (id IS NOT NULL)::INT + (name IS NOT NULL)::INT + (email IS NOT NULL)::INT
       + (created_at IS NOT NULL)::INT >= 2
 """
+
+AMOUNT_OUTLIERS_SQL = f"""
+WITH {FACTS_CTE},
+m AS (SELECT customer_id, median(amount) AS m FROM facts GROUP BY ALL HAVING count(*) >= 5),
+d AS (SELECT f.customer_id, median(abs(f.amount - m.m)) AS d FROM facts f JOIN m USING (customer_id)
+      GROUP BY ALL)
+SELECT f.customer_id, f.order_id, f.amount, m.m AS median_amount, d.d AS mad,
+       abs(f.amount - m.m) / (1.4826 * d.d) AS score
+FROM facts f JOIN m USING (customer_id) JOIN d USING (customer_id)
+WHERE d.d > 0 AND abs(f.amount - m.m) > 5 * 1.4826 * d.d
+"""

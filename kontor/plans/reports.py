@@ -244,3 +244,50 @@ def top_articles_per_category_day(gated_articles: DataFrame, k: int = 3) -> Data
                           output="rank_in_day", ties=True)
     return top.select("category", "pub_date", F.col("rank_in_day").cast("int"), "article_id",
                       "title", "views")
+
+
+def approx_daily_customers(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Fact rows and an estimate of distinct customers per order day (HyperLogLog++ sketches,
+    merged across partitions, relative standard deviation ``rsd``)."""
+    return facts.groupBy(F.to_date("order_date").alias("order_day_date")).agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_approx"))
+
+
+def approx_amount_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Fact rows and approximate median and 90th percentile of amounts per channel (quantile
+    summaries with rank error about 1/``accuracy``; each result is an observed amount)."""
+    return facts.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile_approx("amount", 0.5, accuracy).alias("p50"),
+        F.percentile_approx("amount", 0.9, accuracy).alias("p90"))
+
+
+def heavy_hitter_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all fact rows, with their row counts.
+
+    Counts are combined map-side, so only one row per product and partition is shuffled; the
+    total is a scalar subquery, so no table is broadcast or joined for it."""
+    counts = facts.where(F.col("product_id").isNotNull()).groupBy("product_id") \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("rows") >= F.lit(share) * total) \
+        .select("product_id", F.col("rows").cast("double").alias("rows_approx"))
+
+
+def amount_outliers(facts: DataFrame) -> DataFrame:
+    """Fact rows whose amount is far from the customer's median by the MAD rule."""
+    from kontor.operators.robust import mad_outliers
+    out = mad_outliers(facts.select("customer_id", "order_id", "amount"), "customer_id", "amount")
+    return out.select("customer_id", "order_id", "amount", "median_amount", "mad", "score")
+
+
+def identity_clusters(accounts: DataFrame) -> DataFrame:
+    """Clusters of customer ids linked, to any depth, by a shared normalised e-mail address."""
+    from kontor.operators.graph import link_components
+    key = F.lower(F.trim(F.col("email")))
+    key = F.when(key.contains("@"), key)
+    pairs = accounts.select("id", key.alias("email_key"))
+    comp = link_components(pairs, "id", "email_key")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select("id", F.col("component").alias("cluster_id"), "cluster_size")

@@ -36,6 +36,7 @@ CASES = {
     "email_domain_distribution": (jobs.email_domain_distribution, R.EMAIL_DOMAIN_DISTRIBUTION_SQL),
     "inactive_customers": (jobs.inactive_customers, R.INACTIVE_CUSTOMERS_SQL),
     "basic_customer_dim": (jobs.basic_customer_dim, R.BASIC_CUSTOMER_DIM_SQL),
+    "amount_outliers": (jobs.amount_outliers, R.AMOUNT_OUTLIERS_SQL),
 }
 
 
