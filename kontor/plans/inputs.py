@@ -53,3 +53,7 @@ def facts(spark: SparkSession, tables_dir: str, run_date: str = lake.DEFAULT_RUN
 def facts_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake fact rows over every raw order row, without audit columns."""
     return lake.order_facts_core(gated_orders(spark, tables_dir), gated_customers(spark, tables_dir))
+
+
+def read_table_api(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, API_TABLE)

@@ -193,3 +193,17 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     from kontor.session import work_root
     work_root(spark)
     return reports.identity_clusters(inputs.accounts(spark, tables_dir))
+
+
+def api_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.sources.api import request_outcomes
+    return request_outcomes(inputs.read_table_api(spark, tables_dir))
+
+
+def api_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad final bodies, written to a quarantine table and read back from it."""
+    from kontor.session import run_folder
+    from kontor.sources.api import bad_bodies
+    path = run_folder(spark, "api_quarantine")
+    bad_bodies(inputs.read_table_api(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

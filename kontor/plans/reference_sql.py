@@ -310,3 +310,27 @@ SELECT f.customer_id, f.order_id, f.amount, m.m AS median_amount, d.d AS mad,
 FROM facts f JOIN m USING (customer_id) JOIN d USING (customer_id)
 WHERE d.d > 0 AND abs(f.amount - m.m) > 5 * 1.4826 * d.d
 """
+
+API_REQUEST_OUTCOMES_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+             ORDER BY attempt DESC, requested_at DESC, response_id DESC) AS rn FROM api_responses)
+           WHERE rn = 1)
+SELECT a.request_id, min(a.endpoint) AS endpoint, min(a.request_params) AS request_params,
+       CAST(count(*) AS INT) AS attempts, min(a.requested_at) AS first_requested_at,
+       max(a.requested_at) AS last_requested_at, any_value(l.status_code) AS final_status,
+       coalesce(any_value(l.status_code BETWEEN 200 AND 299 AND json_valid(l.body)), false) AS ok
+FROM api_responses a JOIN l USING (request_id)
+GROUP BY a.request_id
+"""
+
+API_BAD_BODIES_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+             ORDER BY attempt DESC, requested_at DESC, response_id DESC) AS rn FROM api_responses)
+           WHERE rn = 1 AND status_code = 200),
+c AS (SELECT *, CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
+                     WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.data')
+                          AND json_type(body, '$.data') = 'NULL' THEN 'data_null'
+                     WHEN json_type(body) NOT IN ('OBJECT', 'ARRAY') THEN 'not_records' END AS reason
+      FROM l)
+SELECT response_id, request_id, endpoint, reason, body FROM c WHERE reason IS NOT NULL
+"""

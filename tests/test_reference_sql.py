@@ -37,6 +37,8 @@ CASES = {
     "inactive_customers": (jobs.inactive_customers, R.INACTIVE_CUSTOMERS_SQL),
     "basic_customer_dim": (jobs.basic_customer_dim, R.BASIC_CUSTOMER_DIM_SQL),
     "amount_outliers": (jobs.amount_outliers, R.AMOUNT_OUTLIERS_SQL),
+    "api_request_outcomes": (jobs.api_request_outcomes, R.API_REQUEST_OUTCOMES_SQL),
+    "api_bad_bodies": (jobs.api_bad_bodies, R.API_BAD_BODIES_SQL),
 }
 
 
