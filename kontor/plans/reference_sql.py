@@ -334,3 +334,10 @@ c AS (SELECT *, CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable
       FROM l)
 SELECT response_id, request_id, endpoint, reason, body FROM c WHERE reason IS NOT NULL
 """
+
+ACTIVE_CUSTOMERS_SQL = "SELECT id, name, email, created_at FROM reader_accounts WHERE active"
+
+INCREMENTAL_CUSTOMER_EXTRACT_SQL = """
+SELECT id, name, email, segment, created_at FROM reader_accounts
+WHERE active AND updated_at >= TIMESTAMP '2024-01-15 00:00:00'
+"""
