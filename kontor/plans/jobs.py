@@ -128,7 +128,7 @@ def top_articles_per_category_day(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # Consecutive batch dates merged per step when a job replays the whole history at once.
-REPLAY_DATES_PER_STEP = 32
+REPLAY_DATES_PER_STEP = 100
 
 
 def order_latest_version(spark: SparkSession, tables_dir: str,

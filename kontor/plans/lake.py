@@ -41,9 +41,11 @@ def gate_articles(articles: DataFrame) -> DataFrame:
     return quality_gate(articles, schemas.REQUIRED["articles"])
 
 
-def order_facts_core(gated_orders: DataFrame, gated_customers: DataFrame) -> DataFrame:
+def order_facts_core(gated_orders: DataFrame, gated_customers: DataFrame,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows without audit columns: positive amounts, normalised channel, band, calendar
-    parts and the customer's segment and name (left join on exact id text)."""
+    parts and the customer's segment and name (left join on exact id text). ``keep`` names
+    extra order columns to carry through, such as the batch date."""
     o = positive_amounts(gated_orders)
     o = o.withColumns({
         "channel": normalize_text("channel"),
@@ -51,7 +53,21 @@ def order_facts_core(gated_orders: DataFrame, gated_customers: DataFrame) -> Dat
         **calendar_parts("order_date"),
     })
     facts = enrich_selected_columns(o, gated_customers)
-    return facts.select(*schemas.FACT_COLUMNS)
+    return facts.select(*schemas.FACT_COLUMNS, *keep)
+
+
+def facts_by_batch(raw_orders: DataFrame, gated_customers: DataFrame,
+                   loaded_at: _dt.datetime | None = None, batch_column: str = "batch_date") -> DataFrame:
+    """Fact rows of several raw batches at once, each batch gated on its own and stamped with its
+    date as ``etl_run_date``: the same rows as building the facts of each batch separately."""
+    cols = [*schemas.ORDERS.fieldNames(), batch_column]
+    per_batch = quality_gate(raw_orders.select(*cols), schemas.REQUIRED["orders"])
+    core = order_facts_core(per_batch, gated_customers, keep=(batch_column,))
+    batch = F.col(batch_column)
+    if dict(raw_orders.dtypes)[batch_column] != "string":
+        batch = F.date_format(batch, "yyyy-MM-dd")
+    stamped = core.withColumn("etl_run_date", batch).drop(batch_column)
+    return audit_columns(stamped, None, loaded_at)
 
 
 def fact_orders(gated_orders: DataFrame, gated_customers: DataFrame,

@@ -341,3 +341,56 @@ INCREMENTAL_CUSTOMER_EXTRACT_SQL = """
 SELECT id, name, email, segment, created_at FROM reader_accounts
 WHERE active AND updated_at >= TIMESTAMP '2024-01-15 00:00:00'
 """
+
+# Facts of every raw batch, each batch gated on its own, stamped with its date.
+BATCH_FACTS_CTE = f"""
+bfacts AS (
+  SELECT o.customer_id, o.order_id, o.product_id, o.amount, o.quantity, o.order_date, o.status,
+         lower(trim(o.channel)) AS channel,
+         CASE WHEN o.amount < 50 THEN 'klein' WHEN o.amount < 200 THEN 'mittel'
+              WHEN o.amount < 1000 THEN 'groß' ELSE 'enterprise' END AS amount_category,
+         CAST(year(o.order_date) AS INT) AS order_year, CAST(month(o.order_date) AS INT) AS order_month,
+         CAST(day(o.order_date) AS INT) AS order_day, CAST(weekofyear(o.order_date) AS INT) AS order_week,
+         c.segment AS customer_segment, c.name AS customer_name,
+         strftime(o.batch_date, '%Y-%m-%d') AS etl_run_date
+  FROM (SELECT DISTINCT order_id, customer_id, product_id, amount, quantity, order_date, status,
+                        channel, batch_date FROM shop_orders) o
+  LEFT JOIN ({GATED_CUSTOMERS_SQL}) c ON o.customer_id = c.id
+  WHERE o.order_id IS NOT NULL AND o.customer_id IS NOT NULL AND o.amount IS NOT NULL
+    AND o.amount > 0 AND NOT isnan(o.amount))
+"""
+
+FACT_ORDERS_IDEMPOTENT_APPEND_SQL = f"WITH {BATCH_FACTS_CTE} SELECT * FROM bfacts"
+
+REVENUE_INCREMENTAL_REFRESH_SQL = f"""
+WITH {BATCH_FACTS_CTE}
+SELECT order_year, order_month, order_day, order_week, channel, customer_segment, amount_category,
+       sum(amount) AS total_revenue, count(order_id) AS order_count, avg(amount) AS avg_order_value,
+       count(DISTINCT customer_id) AS unique_customers, CAST(sum(quantity) AS BIGINT) AS total_units_sold
+FROM bfacts GROUP BY ALL
+"""
+
+LAKE_BACKFILL_SQL = f"""
+WITH {BATCH_FACTS_CTE},
+d AS (SELECT DISTINCT batch_date FROM shop_orders)
+SELECT d.batch_date AS run_date, count(f.order_id) AS fact_rows, sum(f.amount) AS revenue
+FROM d LEFT JOIN bfacts f ON f.etl_run_date = strftime(d.batch_date, '%Y-%m-%d')
+GROUP BY d.batch_date
+"""
+
+# Row counts of the four lake tables for run date 2024-01-15.
+LAKE_TRANSFORM_RUN_SQL = f"""
+WITH {BATCH_FACTS_CTE}, day AS (SELECT * FROM bfacts WHERE etl_run_date = '2024-01-15')
+SELECT 'fact_orders' AS tabelle, (SELECT count(*) FROM day) AS zeilen
+UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM ({GATED_CUSTOMERS_SQL}))
+UNION ALL SELECT 'agg_daily_revenue', (SELECT count(*) FROM (SELECT DISTINCT order_year, order_month,
+          order_day, order_week, channel, customer_segment, amount_category FROM day))
+UNION ALL SELECT 'agg_article_performance', (SELECT count(*) FROM ({GATED_ARTICLES_SQL}))
+"""
+
+PUBLISH_TO_WAREHOUSE_SQL = f"""
+SELECT tabelle AS table_name,
+       CASE WHEN tabelle LIKE '%dim\\_%' ESCAPE '\\' OR tabelle LIKE '%agg\\_%' ESCAPE '\\'
+            THEN 'replace' ELSE 'append' END AS load_mode, zeilen AS rows_after
+FROM ({LAKE_TRANSFORM_RUN_SQL})
+"""

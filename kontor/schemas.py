@@ -73,3 +73,25 @@ REVENUE_KEYS = [
 REVENUE_MEASURES = [
     "total_revenue", "order_count", "avg_order_value", "unique_customers", "total_units_sold",
 ]
+
+# The lake fact table as written, audit columns included. Reading with this schema keeps the
+# declared types of partition columns (etl_run_date stays text, years and months integers).
+FACT_TABLE = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("order_date", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("amount_category", T.StringType()),
+    T.StructField("order_year", T.IntegerType()),
+    T.StructField("order_month", T.IntegerType()),
+    T.StructField("order_day", T.IntegerType()),
+    T.StructField("order_week", T.IntegerType()),
+    T.StructField("customer_segment", T.StringType()),
+    T.StructField("customer_name", T.StringType()),
+    T.StructField("etl_run_date", T.StringType()),
+    T.StructField("etl_loaded_at", T.TimestampType()),
+])

@@ -30,6 +30,13 @@ def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] | None
     makes a rerun of one date replace that date's output and nothing else.
     """
     partition_cols = list(partition_cols or [])
+    if partition_cols and df.isEmpty():
+        # A partitioned write of no rows leaves no file to carry the schema. An empty
+        # replacement of single partitions has nothing to replace; an empty table is written
+        # as one schema-only file so that readers still find its columns.
+        if not dynamic:
+            df.write.mode(mode).parquet(path)
+        return
     w = spread_for_write(df, partition_cols).write.mode(mode)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
