@@ -80,7 +80,9 @@ def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, state_root:
     return tables.current.read()
 
 
-CUSTOMER_NEWEST_FIRST = [F.col("updated_at").desc_nulls_last(), *_asc(CUSTOMER_TIE_ORDER)]
+def customer_newest_first() -> list:
+    """Order of account rows from newest: latest ``updated_at``, then the tie columns."""
+    return [F.col("updated_at").desc_nulls_last(), *_asc(CUSTOMER_TIE_ORDER)]
 
 
 def merge_customer_changes(spark: SparkSession, accounts: DataFrame, state_root: str,
@@ -93,7 +95,7 @@ def merge_customer_changes(spark: SparkSession, accounts: DataFrame, state_root:
     day = F.to_date("updated_at")
     for dates in steps(change_dates(accounts, day), dates_per_step):
         changes = accounts.where(_in_dates(day, dates))
-        state.commit(merge_latest(state.read(), changes, ["id"], CUSTOMER_NEWEST_FIRST))
+        state.commit(merge_latest(state.read(), changes, ["id"], customer_newest_first()))
     return published_customers(state.read())
 
 

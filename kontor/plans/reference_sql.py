@@ -394,3 +394,31 @@ SELECT tabelle AS table_name,
             THEN 'replace' ELSE 'append' END AS load_mode, zeilen AS rows_after
 FROM ({LAKE_TRANSFORM_RUN_SQL})
 """
+
+STREAM_FACT_ORDERS_SQL = LAKE_FACT_ORDERS_SQL
+
+STREAM_DAILY_REVENUE_SQL = f"""
+WITH {FACTS_CTE}
+SELECT CAST(order_date AS DATE) AS order_day_date, channel, amount_category, sum(amount) AS revenue,
+       count(*) AS order_rows, count(DISTINCT customer_id) AS customers
+FROM facts GROUP BY ALL
+"""
+
+STREAM_ORDER_FIRST_SEEN_SQL = """
+SELECT order_id, customer_id, product_id, amount, quantity, order_date, status, channel, batch_date
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_date ASC,
+        status ASC NULLS FIRST, channel ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+        product_id ASC NULLS FIRST, amount ASC NULLS FIRST, quantity ASC NULLS FIRST,
+        order_date ASC NULLS FIRST) AS rn
+      FROM shop_orders WHERE order_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAM_ORDER_UPSERT_SQL = ORDER_LATEST_VERSION_SQL
+
+STREAM_CUSTOMER_CHANGES_SQL = CUSTOMER_DIM_UPSERT_SQL
+
+STREAM_ARTICLE_VIEWS_SQL = """
+SELECT article_id, max(views) AS views, count(*) AS deliveries FROM articles
+WHERE article_id IS NOT NULL GROUP BY ALL
+"""

@@ -29,3 +29,32 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of ``purpose`` under the shared working folder."""
     return f"{work_root(spark)}/kontor/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers (as ``--py-files`` does).
+
+    Needed where Python functions of the package run inside tasks (the HTTP fetch, stateful
+    streaming functions). The zip is built on the driver and Spark copies it to every executor,
+    so a driver-local file is the right place for it.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="kontor-pyfiles-")
+    archive = os.path.join(out_dir, "kontor.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
