@@ -207,3 +207,27 @@ def api_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "api_quarantine")
     bad_bodies(inputs.read_table_api(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Daily revenue per channel for the four weeks after the last fact day."""
+    from kontor.plans import models
+    return models.seasonal_forecast(models.daily_channel_revenue(inputs.facts_core(spark, tables_dir)),
+                                    horizon_days)
+
+
+def customer_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered into value segments by recency, frequency and monetary value."""
+    from kontor.plans import models
+    return models.value_segments(inputs.facts_core(spark, tables_dir))
+
+
+def article_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted categories for the gated articles delivered without one, from a model trained
+    on the articles that have one."""
+    from pyspark.sql import functions as F
+
+    from kontor.plans import models
+    articles = inputs.gated_articles(spark, tables_dir)
+    model = models.train_category_model(articles)
+    return models.predict_categories(model, articles.where(F.col("category").isNull()))
