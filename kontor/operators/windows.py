@@ -34,7 +34,6 @@ def rolling_sum_rows(df: DataFrame, value: str, partition: str, order: Sequence[
     chunk_by = chunk_by or order[0]
     day = "__day"
     base = df.withColumn(day, F.to_date(F.col(chunk_by)))
-    order_cols = _asc([day, *order])
     in_chunk = Window.partitionBy(partition, day).orderBy(*_asc(order))
     base = base.withColumns({
         "__rn_in_chunk": F.row_number().over(in_chunk),
@@ -43,9 +42,10 @@ def rolling_sum_rows(df: DataFrame, value: str, partition: str, order: Sequence[
     })
     inner = base.where(F.col("__rn_in_chunk") > preceding)
 
-    # Rows before each chunk in its partition: a running total over the per-chunk counts.
-    counts = df.withColumn(day, F.to_date(F.col(chunk_by))).groupBy(partition, day) \
-        .agg(F.count(F.lit(1)).alias("__n"))
+    # Rows before each chunk in its partition: a running total over the per-chunk counts, read
+    # from the first row of each chunk, so the input is not scanned again.
+    counts = base.where(F.col("__rn_in_chunk") == 1) \
+        .select(partition, day, F.col("__chunk_rows").alias("__n"))
     offsets = counts.withColumn(
         "__offset",
         F.coalesce(F.sum("__n").over(

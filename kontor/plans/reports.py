@@ -291,3 +291,9 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     comp = link_components(pairs, "id", "email_key")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select("id", F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def preview(df: DataFrame, n: int = 5, order: list | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (so a preview can be compared), otherwise
+    any ``n`` rows. Spark plans an ordered limit as a top-k per partition, not a full sort."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -74,7 +74,7 @@ def _load_steps(spark: SparkSession, tables_dir: str, dates_per_step: int):
     for i in range(0, len(dates), max(1, dates_per_step)):
         step = dates[i:i + dates_per_step]
         batch = raw.where(F.date_format("batch_date", "yyyy-MM-dd").isin(step))
-        yield lake.facts_by_batch(batch, customers)
+        yield step, lake.facts_by_batch(batch, customers)
 
 
 def fact_orders_idempotent_append(spark: SparkSession, tables_dir: str,
@@ -82,9 +82,9 @@ def fact_orders_idempotent_append(spark: SparkSession, tables_dir: str,
     """Load every batch's facts into a persistent table, each load run twice (a job and its
     restart); keys already loaded are skipped, so the second run adds nothing."""
     table = f"{run_folder(spark, 'fact_append')}/fact_orders"
-    for facts in _load_steps(spark, tables_dir, dates_per_step):
-        runs.append_new_keys(spark, facts, table)
-        runs.append_new_keys(spark, facts, table)
+    for step, facts in _load_steps(spark, tables_dir, dates_per_step):
+        runs.append_new_keys(spark, facts, table, run_dates=step)
+        runs.append_new_keys(spark, facts, table, run_dates=step)
     return runs.read_facts(spark, table).select(*schemas.FACT_TABLE.fieldNames())
 
 
@@ -94,8 +94,8 @@ def revenue_incremental_refresh(spark: SparkSession, tables_dir: str,
     load touched from all facts loaded so far; returns the revenue table after the last load."""
     root = run_folder(spark, "revenue_refresh")
     facts_path, revenue_path = f"{root}/fact_orders", f"{root}/agg_daily_revenue"
-    for facts in _load_steps(spark, tables_dir, dates_per_step):
-        runs.append_new_keys(spark, facts, facts_path)
-        runs.refresh_revenue_days(spark, facts_path, revenue_path, facts)
+    for step, facts in _load_steps(spark, tables_dir, dates_per_step):
+        runs.append_new_keys(spark, facts, facts_path, run_dates=step)
+        runs.refresh_revenue_days(spark, facts_path, revenue_path, step)
     revenue = spark.read.parquet(revenue_path)
     return revenue.select(*schemas.REVENUE_KEYS, *schemas.REVENUE_MEASURES)

@@ -5,21 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Files per partition value: rows of one value are spread over this many writer tasks by a
-# hash of the whole row, so a hot value (a busy month) never lands in a single task, and a
-# retried task rewrites exactly the rows it wrote before.
-FILES_PER_PARTITION_VALUE = 8
+def spread_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
 
-
-def spread_for_write(df: DataFrame, partition_cols: Sequence[str],
-                     files_per_value: int = FILES_PER_PARTITION_VALUE) -> DataFrame:
-    """Repartition by the partition columns plus a deterministic row hash bucket."""
+    Uses Spark's ``REBALANCE`` hint: rows are hashed on the partition columns, and adaptive
+    execution then merges small groups into one task and splits a hot value (a busy day or
+    month) over several tasks of the advisory size. Each output partition gets few files, no
+    task holds a whole hot partition, and a retried task reads the same shuffle blocks, so it
+    rewrites exactly its own rows.
+    """
     if not partition_cols:
         return df
-    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_value))
-    return df.repartition(*[F.col(f"`{c}`") for c in partition_cols], bucket)
+    return df.hint("rebalance", *partition_cols)
 
 
 def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] | None = None,
@@ -29,20 +27,25 @@ def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] | None
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps the others, which
     makes a rerun of one date replace that date's output and nothing else.
     """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from kontor.sinks.warehouse import observed_rows
+
     partition_cols = list(partition_cols or [])
-    if partition_cols and df.isEmpty():
-        # A partitioned write of no rows leaves no file to carry the schema. An empty
-        # replacement of single partitions has nothing to replace; an empty table is written
-        # as one schema-only file so that readers still find its columns.
-        if not dynamic:
-            df.write.mode(mode).parquet(path)
-        return
-    w = spread_for_write(df, partition_cols).write.mode(mode)
+    obs = Observation()
+    data = df.observe(obs, F.count(F.lit(1)).alias("rows")) if partition_cols else df
+    w = spread_for_write(data, partition_cols).write.mode(mode)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
+    if partition_cols and not dynamic and observed_rows(obs) == 0:
+        # A partitioned write of no rows leaves no file to carry the schema; an empty table is
+        # written as one schema-only file so that readers still find its columns. (An empty
+        # replacement of single partitions has nothing to replace.)
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
 
 
 def stage_tables(tables: dict[str, DataFrame], root: str) -> dict[str, int]:

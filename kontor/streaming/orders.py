@@ -70,42 +70,33 @@ RAW_ORDER = T.StructType(schemas.ORDERS.fields + [T.StructField("batch_date", T.
 
 def start_first_seen(source: DataFrame, sink: str, checkpoint: str):
     """Emit each order id once, with the row of its earliest batch (ties by status, channel,
-    customer, product, amount, quantity, order date; NULLs first). The state store keeps the
-    set of order ids already emitted, across restarts.
+    customer, product, amount, quantity, order date; NULLs first).
+
+    A streaming aggregation keeps, per order id in the state store, the smallest row in that
+    order (a struct led by the batch date and the tie columns compares exactly so); batches
+    arrive in date order, so it is fixed by the order's first arrival. Each micro-batch's
+    changed ids are then appended to ``sink`` only if they are not there yet, written to
+    ``batch=<id>`` so that a replayed micro-batch overwrites its own output."""
+    spark = source.sparkSession
+    names = RAW_ORDER.fieldNames()
+    key = F.struct(*[F.col(c) for c in ["batch_date", *ORDER_TIE_ORDER]],
+                   *[F.col(c).alias(f"v_{c}") for c in names])
+    firsts = source.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(key).alias("first"))
 
-    Rows pass through pandas, which cannot tell NaN from NULL; a flag computed by Spark keeps
-    NaN amounts apart, both for the tie order (NaN sorts above every number) and in the output.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*[F.col(f"first.v_{c}").alias(c) for c in names])
+        if _exists(spark, sink):
+            earlier = spark.read.parquet(sink).where(F.col("batch") != batch_id).select("order_id")
+            rows = rows.join(earlier, "order_id", "left_anti").select(*names)
+        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    from kontor.session import ship_package
-    ship_package(source.sparkSession)
-    names = RAW_ORDER.fieldNames()
-    ties = list(ORDER_TIE_ORDER)
-    out_schema = T.StructType(RAW_ORDER.fields + [T.StructField("__amount_nan", T.BooleanType())])
-
-    def first_arrival(key, frames, state):
-        import numpy as np
-        import pandas as pd
-        if state.exists:
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        amount = rows["amount"].astype("float64")
-        rows["__amount_sort"] = np.where(rows["__amount_nan"], np.inf, amount.fillna(-np.inf))
-        order = ["batch_date", *["__amount_sort" if c == "amount" else c for c in ties]]
-        first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        yield first[[*names, "__amount_nan"]]
-
-    rows = source.select(*names).where(F.col("order_id").isNotNull()) \
-        .withColumn("__amount_nan", F.coalesce(F.isnan("amount"), F.lit(False)))
-    out = rows.groupBy("order_id").applyInPandasWithState(
-        first_arrival, out_schema, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    out = out.withColumn("amount", F.when(F.col("__amount_nan"), F.lit(float("nan"))).otherwise(F.col("amount"))) \
-        .drop("__amount_nan")
-    w = out.writeStream.format("parquet").outputMode("append").option("path", sink)
-    return drain(w, checkpoint)
+    drain(firsts.writeStream.outputMode("update").foreachBatch(append_new), checkpoint)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def start_order_upsert(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str):
