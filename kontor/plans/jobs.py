@@ -231,3 +231,15 @@ def article_category_classifier(spark: SparkSession, tables_dir: str) -> DataFra
     articles = inputs.gated_articles(spark, tables_dir)
     model = models.train_category_model(articles)
     return models.predict_categories(model, articles.where(F.col("category").isNull()))
+
+
+def revenue_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Forecast error per channel on held-out data: the forecast made ``horizon_days`` before the
+    last fact day, against the revenue that followed, next to a flat-mean baseline."""
+    from pyspark.sql import functions as F
+
+    from kontor.plans import models
+    daily = models.daily_channel_revenue(inputs.facts_core(spark, tables_dir))
+    last = daily.agg(F.max("day")).first()[0]
+    cutoff = (last - _dt.timedelta(days=horizon_days)).isoformat()
+    return models.forecast_error(daily, cutoff, horizon_days).withColumn("cutoff", F.lit(cutoff).cast("date"))
