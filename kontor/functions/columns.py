@@ -106,12 +106,23 @@ def coerce_numeric(c: ColumnOrName) -> Column:
 
 
 def coerce_timestamp(c: ColumnOrName) -> Column:
-    """Parse ``YYYY-MM-DD`` with an optional time to TIMESTAMP_NTZ; invalid dates become NULL."""
+    """Parse ``YYYY-MM-DD`` with an optional time to TIMESTAMP_NTZ; invalid dates become NULL.
+
+    The timestamp is built from its digit fields with ``try_make_timestamp_ntz``, which never
+    consults the session time zone, so a wall-clock time inside a daylight-saving gap stays as
+    written; impossible dates such as 2024-02-30 give NULL.
+    """
     t = _col(c).cast("string")
-    with_time = F.try_to_timestamp(F.regexp_replace(t, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
-    date_only = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
-    parsed = F.when(F.length(t) > 10, with_time).otherwise(date_only)
-    return F.when(t.rlike(TIMESTAMP_PATTERN), parsed.cast("timestamp_ntz"))
+    has_time = F.length(t) > 10
+
+    def part(start: int, size: int) -> Column:
+        return F.substring(t, start, size).cast("int")
+
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2),
+        F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, part(18, 2)).otherwise(F.lit(0)).cast("decimal(8,6)")))
 
 
 def normalize_column_name(name: str) -> str:

@@ -15,7 +15,8 @@ def link_components(pairs: DataFrame, node: str, key: str, max_rounds: int = 100
     round's labels are checkpointed to the shared checkpoint folder, so lineage stays one round
     long and a lost executor recomputes at most one round. Returns ``node, component``.
     """
-    spark = pairs.sparkSession
+    from kontor.session import work_root
+    work_root(pairs.sparkSession)
     edges = pairs.where(F.col(key).isNotNull()).select(node, key).distinct().checkpoint()
     labels = pairs.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
     for _ in range(max_rounds):

@@ -190,8 +190,6 @@ def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from kontor.session import work_root
-    work_root(spark)
     return reports.identity_clusters(inputs.accounts(spark, tables_dir))
 
 

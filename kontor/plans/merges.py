@@ -8,15 +8,12 @@ once gives the same table, and replaying a step changes nothing.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators.versions import (
-    CUSTOMER_TIE_ORDER, ORDER_TIE_ORDER, latest_orders, latest_per_key, merge_latest,
-)
+from kontor.operators.versions import CUSTOMER_TIE_ORDER, latest_orders, merge_latest
 from kontor.sinks.snapshots import SnapshotTable
 
 

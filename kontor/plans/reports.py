@@ -7,12 +7,9 @@ Spark's two-phase plan, which first shuffles on (group, value) pairs.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontor import schemas
 from kontor.functions.columns import email_domain, normalize_text
 from kontor.operators.ranking import dense_rank_global
 from kontor.operators.windows import top_k_per_group

@@ -12,10 +12,9 @@ from kontor import schemas
 from kontor.plans import inputs, lake, runs
 from kontor.session import run_folder
 from kontor.sinks.warehouse import ParquetWarehouse
-from kontor.sources.files import conform, read_order_batch, table_path
+from kontor.sources.files import read_order_batch, table_path
 
-# Consecutive run dates handled per step when a job replays the whole batch history at once.
-REPLAY_DATES_PER_STEP = 100
+from kontor.plans.jobs import REPLAY_DATES_PER_STEP
 
 
 def _transform_inputs(spark: SparkSession, tables_dir: str, run_date: str):

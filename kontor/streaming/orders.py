@@ -39,20 +39,28 @@ def start_daily_revenue(spark: SparkSession, source: DataFrame, gated_customers:
                         state_root: str, checkpoint: str):
     """Maintain revenue, rows and distinct customers per order day, channel and band.
 
-    Each micro-batch's fact rows are written to ``facts/batch=<id>`` (a replay overwrites the
-    same folder), then the revenue rows of the days the batch touched are recomputed from all
-    facts and only those day partitions of ``revenue`` are replaced. Late rows simply touch an
+    Each micro-batch's fact rows are written to ``facts/batch=<id>/order_day_date=<day>`` (a
+    replay overwrites the same folder), then the revenue rows of the days the batch touched are
+    recomputed from all facts of those days (partition pruning reads nothing else) and only
+    those day partitions of ``revenue`` are replaced. Late rows simply touch an
     older day again; nothing is dropped for lateness."""
     facts_root, revenue_path = f"{state_root}/facts", f"{state_root}/revenue"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("order_day_date", F.to_date("order_date"))
-        rows.write.mode("overwrite").parquet(f"{facts_root}/batch={batch_id}")
-        written = spark.read.parquet(f"{facts_root}/batch={batch_id}")
-        touched = written.select("order_day_date").distinct()
-        all_facts = spark.read.parquet(facts_root)
-        selected = all_facts.join(F.broadcast(touched), all_facts["order_day_date"].eqNullSafe(
-            touched["order_day_date"]), "left_semi")
+        rows = batch.withColumn("order_day_date", F.to_date("order_date")).persist()
+        try:
+            # The days one micro-batch touches are bounded by the calendar; as literals they
+            # let the scan below read only those days' folders of every earlier batch.
+            days = [r[0] for r in rows.select("order_day_date").distinct().collect()]
+            if not days:
+                return
+            rows.write.mode("overwrite").partitionBy("order_day_date").parquet(f"{facts_root}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+        touched = F.col("order_day_date").isin([d for d in days if d is not None])
+        if any(d is None for d in days):
+            touched = touched | F.col("order_day_date").isNull()
+        selected = spark.read.parquet(facts_root).where(touched)
         write_parquet(revenue_by_day(selected), revenue_path, ["order_day_date"], dynamic=True)
 
     w = fact_stream(source, gated_customers).writeStream.foreachBatch(merge)

@@ -5,7 +5,7 @@ import pytest
 
 from kontor.plans import reference_sql as R
 from kontor.plans import run_jobs as J
-from kontor.plans.runs import append_new_keys, read_facts
+from kontor.plans.runs import append_new_keys
 from tests.compare import data_dir, duck_rows, same_rows
 
 AUDIT = ("etl_run_date", "etl_loaded_at")
