@@ -11,7 +11,7 @@ from kontor.operators.cleaning import require_not_null
 from kontor.operators.versions import ORDER_TIE_ORDER
 from kontor.plans import lake
 from kontor.plans.merges import OrderStateTables
-from kontor.sinks.parquet import write_parquet
+from kontor.sinks.parquet import spread_for_write, write_parquet
 from kontor.streaming.runner import drain
 
 
@@ -54,7 +54,8 @@ def start_daily_revenue(spark: SparkSession, source: DataFrame, gated_customers:
             days = [r[0] for r in rows.select("order_day_date").distinct().collect()]
             if not days:
                 return
-            rows.write.mode("overwrite").partitionBy("order_day_date").parquet(f"{facts_root}/batch={batch_id}")
+            spread_for_write(rows, ["order_day_date"]).write.mode("overwrite") \
+                .partitionBy("order_day_date").parquet(f"{facts_root}/batch={batch_id}")
         finally:
             rows.unpersist()
         touched = F.col("order_day_date").isin([d for d in days if d is not None])

@@ -18,6 +18,7 @@ DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 def test_csv_exports(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
+    # Made-up export lines for the test, with deliberately broken rows.
     lines = [" Order ID ,Customer ID,Amount,Quantity,Order Date,Channel",
              'O1,C1,"1,5",2,2024-01-15,"Kiosk ""Nord"""',
              "",

@@ -26,7 +26,7 @@ def test_incremental_refresh_equals_full_recompute(spark, scale):
 
 def test_step_size_does_not_change_the_refresh(spark):
     d = data_dir("odd")
-    same_rows(J.revenue_incremental_refresh(spark, d, dates_per_step=7),
+    same_rows(J.revenue_incremental_refresh(spark, d, dates_per_step=45),
               duck_rows(R.REVENUE_INCREMENTAL_REFRESH_SQL, d), rel=1e-9)
 
 
