@@ -50,3 +50,30 @@ def test_repeated_load_appends_nothing(spark, tmp_path):
     assert append_new_keys(spark, facts, path) == 3
     assert append_new_keys(spark, facts, path) == 0
     assert spark.read.parquet(path).count() == 3
+
+
+def test_daily_rerun_and_backfill_resume(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kontor.plans import inputs, runs
+    from kontor.sinks.warehouse import ParquetWarehouse
+
+    d = data_dir("odd")
+    raw, accounts, api = inputs.raw_orders(spark, d), inputs.accounts(spark, d), inputs.read_table_api(spark, d)
+    root = str(tmp_path / "daily")
+    wh = ParquetWarehouse(spark, root + "/warehouse")
+    first, _ = runs.daily_step(spark, root, ["2024-01-15"], raw, accounts, api, wh)
+    facts_once = wh.count("fact_orders")
+    second, _ = runs.daily_step(spark, root, ["2024-01-15"], raw, accounts, api, wh)
+    assert wh.count("fact_orders") == facts_once
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+    # A backfill that stopped after the dates up to March resumes on the full history and ends
+    # with the same log and warehouse facts as the reference.
+    root = str(tmp_path / "backfill")
+    wh = ParquetWarehouse(spark, root + "/warehouse")
+    runs.backfill(spark, root, raw.where(F.col("batch_date") < F.lit("2024-04-01").cast("date")),
+                  accounts, api, wh, dates_per_step=60)
+    log = runs.backfill(spark, root, raw, accounts, api, wh, dates_per_step=150)
+    same_rows(log, duck_rows(R.LAKE_BACKFILL_SQL, d), rel=1e-9)
+    assert wh.count("fact_orders") == sum(r.fact_rows for r in log.collect())
