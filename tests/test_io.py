@@ -76,3 +76,18 @@ def test_order_batch_conforms_to_the_declared_schema(spark, tmp_path):
     assert dict(out.dtypes)["quantity"] == "int" and dict(out.dtypes)["order_date"] == "timestamp_ntz"
     assert [(r.order_id, r.quantity, r.customer_id) for r in out.collect()] == [("O1", 5, None)]
     assert read_order_batch(spark, path, "2023-01-01").count() == 0
+
+
+def test_jdbc_split_read_covers_every_row_once(spark):
+    from kontor.sources.jdbc import active_customers, read_jdbc_split
+
+    url = f"jdbc:derby:memory:src_{uuid.uuid4().hex};create=true"
+    rows = [(f"C{i:04d}", f"n{i}", None, i % 3 == 0) for i in range(40)]
+    spark.createDataFrame(rows, "id string, name string, email string, active boolean").write.format("jdbc") \
+        .option("url", url).option("dbtable", "ACCOUNTS").option("driver", DERBY["driver"]).save()
+    # Spark stores text as CLOB in Derby, under quoted lower-case column names.
+    preds = [f'MOD(CAST(CAST(SUBSTR("id", 2, 4) AS VARCHAR(8)) AS INT), 4) = {k}' for k in range(4)]
+    df = read_jdbc_split(spark, url, "ACCOUNTS", preds, DERBY)
+    assert df.rdd.getNumPartitions() == 4
+    got = df.withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    assert sorted(r.id for r in active_customers(got).collect()) == [r[0] for r in rows if r[3]]
