@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m kontor daily_lake_run s3://bucket/raw --param run_date=2024-03-05
+    python -m kontor daily_lake_run /data/raw --param run_date=2024-03-05
     spark-submit --py-files kontor.zip kontor/__main__.py monthly_revenue_by_channel /data/raw --out /data/reports/monthly
 
 The job's result is written as Parquet to ``--out`` when given, otherwise its first rows are
