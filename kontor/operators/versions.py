@@ -35,8 +35,9 @@ def latest_orders(order_rows: DataFrame) -> DataFrame:
 
 
 def first_seen_orders(order_rows: DataFrame) -> DataFrame:
-    """Every order id once, with the row of its earliest batch (ties as in :func:`latest_orders`)."""
-    rows = order_rows.where(F.col("order_id").isNotNull())
+    """Every order id once, with the row of its earliest batch (ties as in :func:`latest_orders`).
+    The batch counterpart of the first-arrival stream."""
+    rows = order_rows.where(F.col("order_id").isNotNull()).dropDuplicates()
     return latest_per_key(rows, ["order_id"], [F.col("batch_date").asc_nulls_last(), *_asc(ORDER_TIE_ORDER)])
 
 
@@ -47,7 +48,8 @@ def current_customers(account_rows: DataFrame, keep_inactive: bool = False) -> D
     """Each id's row with the greatest ``updated_at`` (ties by e-mail, segment, name, created_at,
     active, ascending, NULLs first); ids whose winning row is not active are removed unless
     ``keep_inactive``."""
-    latest = latest_per_key(account_rows, ["id"],
+    # Exact copies collapse map-side first, so an id's window holds only its distinct versions.
+    latest = latest_per_key(account_rows.dropDuplicates(), ["id"],
                             [F.col("updated_at").desc_nulls_last(), *_asc(CUSTOMER_TIE_ORDER)])
     return latest if keep_inactive else latest.where(F.col("active"))
 
@@ -62,5 +64,5 @@ def merge_latest(current: DataFrame, changes: DataFrame, key: Sequence[str],
     """
     touched = changes.select(*key).distinct()
     untouched = current.join(touched, list(key), "left_anti")
-    candidates = current.join(touched, list(key), "left_semi").unionByName(changes)
+    candidates = current.join(touched, list(key), "left_semi").unionByName(changes).dropDuplicates()
     return untouched.unionByName(latest_per_key(candidates, key, newest_first))

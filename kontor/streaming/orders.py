@@ -81,33 +81,29 @@ def start_first_seen(source: DataFrame, sink: str, checkpoint: str):
     """Emit each order id once, with the row of its earliest batch (ties by status, channel,
     customer, product, amount, quantity, order date; NULLs first).
 
-    A streaming aggregation keeps, per order id in the state store, the smallest row in that
-    order (a struct led by the batch date and the tie columns compares exactly so); batches
-    arrive in date order, so it is fixed by the order's first arrival. Each micro-batch's
-    changed ids are then appended to ``sink`` only if they are not there yet, written to
-    ``batch=<id>`` so that a replayed micro-batch overwrites its own output."""
-    spark = source.sparkSession
+    A streaming aggregation keeps per order id, in the state store, the smallest row in that
+    order (a struct led by the batch date and the tie columns compares exactly so; batches
+    arrive in date order, so it is fixed by the order's first arrival) and the micro-batch
+    times at which the id was first and last seen. An id updated in a micro-batch whose first
+    time equals its last time arrived in that micro-batch for the first time; only those rows
+    are appended, to ``batch=<id>``, so a replayed micro-batch (which Spark gives the same time)
+    overwrites its own output. No earlier output is read."""
     names = RAW_ORDER.fieldNames()
     key = F.struct(*[F.col(c) for c in ["batch_date", *ORDER_TIE_ORDER]],
                    *[F.col(c).alias(f"v_{c}") for c in names])
-    firsts = source.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(key).alias("first"))
+    # In a stream, current_timestamp() is the micro-batch's time, kept in the offset log.
+    stamped = source.where(F.col("order_id").isNotNull()).withColumn("__seen", F.current_timestamp())
+    firsts = stamped.groupBy("order_id").agg(
+        F.min(key).alias("first"), F.min("__seen").alias("first_seen"), F.max("__seen").alias("last_seen"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[F.col(f"first.v_{c}").alias(c) for c in names])
-        if _exists(spark, sink):
-            earlier = spark.read.parquet(sink).where(F.col("batch") != batch_id).select("order_id")
-            rows = rows.join(earlier, "order_id", "left_anti").select(*names)
-        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        new.select(*[F.col(f"first.v_{c}").alias(c) for c in names]) \
+            .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     drain(firsts.writeStream.outputMode("update").foreachBatch(append_new), checkpoint)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start_order_upsert(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str):
     """Merge every micro-batch into the current-orders table by order id (later batches win);
     replaying a micro-batch leaves the table as it is."""

@@ -4,9 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kontor.operators.versions import current_customers, latest_orders, merge_latest
+from kontor.operators.versions import current_customers, first_seen_orders, latest_orders, merge_latest
+from kontor.plans import inputs
+from kontor.plans import reference_sql as R
 from kontor.plans.merges import OrderStateTables, customer_newest_first, published_customers
 from kontor.streaming.orders import RAW_ORDER
+from tests.compare import data_dir, duck_rows, same_rows
 
 T0 = dt.datetime(2024, 1, 1)
 ACCOUNTS = "id string, name string, email string, segment string, created_at timestamp_ntz, active boolean, updated_at timestamp_ntz"
@@ -49,3 +52,10 @@ def test_order_merge_replay(spark, tmp_path):
     got = {r.order_id: (r.status, r.versions) for r in tables.current.read().collect()}
     assert got == {"O1": ("cancelled", 2), "O2": (None, 1)}
     assert got == {r.order_id: (r.status, r.versions) for r in latest_orders(df).collect()}
+
+
+def test_first_seen_in_one_step_matches_reference_sql(spark):
+    for scale in ("odd", "sf0.01"):
+        d = data_dir(scale)
+        raw = inputs.raw_orders(spark, d).select(*RAW_ORDER.fieldNames())
+        same_rows(first_seen_orders(raw), duck_rows(R.STREAM_ORDER_FIRST_SEEN_SQL, d))
