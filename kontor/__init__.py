@@ -4,5 +4,3 @@ The package is a library of plain functions from DataFrames to DataFrames (``ope
 ``functions``), readers (``sources``), writers (``sinks``), table builders and runs (``plans``)
 and continuous versions of the order and customer loads (``streaming``).
 """
-
-__all__ = ["schemas"]
