@@ -39,37 +39,43 @@ def start_daily_revenue(spark: SparkSession, source: DataFrame, gated_customers:
                         state_root: str, checkpoint: str):
     """Maintain revenue, rows and distinct customers per order day, channel and band.
 
-    Each micro-batch's fact rows are written to ``facts/batch=<id>/order_day_date=<day>`` (a
-    replay overwrites the same folder), then the revenue rows of the days the batch touched are
-    recomputed from all facts of those days (partition pruning reads nothing else) and only
-    those day partitions of ``revenue`` are replaced. Late rows simply touch an
-    older day again; nothing is dropped for lateness."""
+    Each micro-batch's fact rows are written to ``facts/order_month=<month>/batch=<id>`` (a
+    replay replaces exactly its own folders). The revenue rows of every month the batch touched
+    are then recomputed from those months' folders alone, read by path so nothing else is even
+    listed, and only those month partitions of ``revenue`` are replaced. A daily batch touches
+    one or two months, so the work follows the batch, not the history. Late rows simply touch
+    an older month again; nothing is dropped for lateness."""
     facts_root, revenue_path = f"{state_root}/facts", f"{state_root}/revenue"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("order_day_date", F.to_date("order_date")).persist()
+        month = F.date_format(F.trunc(F.to_date("order_date"), "month"), "yyyy-MM")
+        rows = batch.withColumns({"order_month": month, "batch": F.lit(batch_id)}).persist()
         try:
-            # The days one micro-batch touches are bounded by the calendar; as literals they
-            # let the scan below read only those days' folders of every earlier batch.
-            days = [r[0] for r in rows.select("order_day_date").distinct().collect()]
-            if not days:
+            # The months one micro-batch touches are bounded by the calendar.
+            months = [r[0] for r in rows.select("order_month").distinct().collect()]
+            if not months:
                 return
-            spread_for_write(rows, ["order_day_date"]).write.mode("overwrite") \
-                .partitionBy("order_day_date").parquet(f"{facts_root}/batch={batch_id}")
+            spread_for_write(rows, ["order_month"]).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("order_month", "batch").parquet(facts_root)
         finally:
             rows.unpersist()
-        touched = F.col("order_day_date").isin([d for d in days if d is not None])
-        if any(d is None for d in days):
-            touched = touched | F.col("order_day_date").isNull()
-        selected = spark.read.parquet(facts_root).where(touched)
-        write_parquet(revenue_by_day(selected), revenue_path, ["order_day_date"], dynamic=True)
+        paths = [f"{facts_root}/order_month={m if m is not None else NULL_PARTITION}" for m in months]
+        selected = spark.read.option("basePath", facts_root).parquet(*paths)
+        revenue = revenue_by_day(selected.withColumn("order_day_date", F.to_date("order_date")),
+                                 extra_keys=["order_month"])
+        write_parquet(revenue, revenue_path, ["order_month"], dynamic=True)
 
     w = fact_stream(source, gated_customers).writeStream.foreachBatch(merge)
     return drain(w, checkpoint)
 
 
-def revenue_by_day(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*REVENUE_KEYS).agg(
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def revenue_by_day(facts: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    return facts.groupBy(*REVENUE_KEYS, *(extra_keys or [])).agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("order_rows"),
         F.countDistinct("customer_id").alias("customers"))
 
