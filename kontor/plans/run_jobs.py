@@ -66,6 +66,11 @@ def lake_backfill(spark: SparkSession, tables_dir: str,
                          dates_per_step)
 
 
+# Fact tables loaded date by date are laid out by order month, then run date: the key check of a
+# load reads its run dates' folders, a revenue refresh its touched months' folders.
+FACT_LAYOUT = ["order_year", "order_month", "etl_run_date"]
+
+
 def _load_steps(spark: SparkSession, tables_dir: str, dates_per_step: int):
     raw = inputs.raw_orders(spark, tables_dir)
     customers = inputs.gated_customers(spark, tables_dir)
@@ -82,8 +87,8 @@ def fact_orders_idempotent_append(spark: SparkSession, tables_dir: str,
     restart); keys already loaded are skipped, so the second run adds nothing."""
     table = f"{run_folder(spark, 'fact_append')}/fact_orders"
     for step, facts in _load_steps(spark, tables_dir, dates_per_step):
-        runs.append_new_keys(spark, facts, table, run_dates=step)
-        runs.append_new_keys(spark, facts, table, run_dates=step)
+        runs.append_new_keys(spark, facts, table, run_dates=step, partition_by=FACT_LAYOUT)
+        runs.append_new_keys(spark, facts, table, run_dates=step, partition_by=FACT_LAYOUT)
     return runs.read_facts(spark, table).select(*schemas.FACT_TABLE.fieldNames())
 
 
@@ -94,7 +99,7 @@ def revenue_incremental_refresh(spark: SparkSession, tables_dir: str,
     root = run_folder(spark, "revenue_refresh")
     facts_path, revenue_path = f"{root}/fact_orders", f"{root}/agg_daily_revenue"
     for step, facts in _load_steps(spark, tables_dir, dates_per_step):
-        runs.append_new_keys(spark, facts, facts_path, run_dates=step)
+        runs.append_new_keys(spark, facts, facts_path, run_dates=step, partition_by=FACT_LAYOUT)
         runs.refresh_revenue_days(spark, facts_path, revenue_path, step)
     revenue = spark.read.parquet(revenue_path)
     return revenue.select(*schemas.REVENUE_KEYS, *schemas.REVENUE_MEASURES)
