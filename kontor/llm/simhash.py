@@ -118,3 +118,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document, by four-word shingles and at most four bits."""
     return near_duplicates(tables.read(spark, tables_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with one of each near-duplicate component left: the first as stored.
+
+    Rows are told apart by a number of their own, so repeated or missing keys do no harm. All
+    columns stay as they are.
+    """
+    numbered = tables.saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered, text=text, key="__row")
+    first = groups.where(F.col("__row") == F.col("component_id")).select("__row")
+    return numbered.join(first, "__row", "left_semi").drop("__row")
