@@ -19,5 +19,5 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "1").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

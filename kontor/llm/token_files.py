@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from kontor.session import run_folder, ship_package
 
 LONGEST_CODE = 16
 BLOCK_IDS = 256
-#: Ids in a segment, unless a single document has more.
-SEGMENT_IDS = 1_000_000
+#: Ids in a segment, unless a single document has more. Its working arrays fit a processor's cache.
+SEGMENT_IDS = 50_000
 END_ID = 0
 
 
@@ -117,6 +118,11 @@ def decode_bits(bits: bytes, offsets: np.ndarray, count: int, table: tuple) -> n
     return out.T.reshape(-1)[:count]
 
 
+def _joined(ids: pa.Array) -> np.ndarray:
+    """The ids of several documents in a row."""
+    return np.frombuffer(b"".join(ids.to_pylist()), "<u4")
+
+
 def _stage(docs: DataFrame, key: str, ids: Column) -> DataFrame:
     """Documents in key order with their place: ``shard`` (ascending with the key) and ``start``
     (ids before it in the shard)."""
@@ -125,7 +131,7 @@ def _stage(docs: DataFrame, key: str, ids: Column) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            lengths = np.array([len(v) // 4 for v in (x.as_buffer() for x in batch["ids"])], np.int64)
+            lengths = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // 4
             starts = before + np.cumsum(lengths) - lengths
             before += int(lengths.sum())
             yield pa.RecordBatch.from_arrays(
@@ -144,10 +150,9 @@ def _counts(staged: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
+            seen = np.bincount(_joined(batch["ids"]), minlength=len(total))
+            seen[: len(total)] += total
+            total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -187,7 +192,7 @@ def write_token_files(docs: DataFrame, path: str, key: str, ids: Column) -> None
             lot = np.cumsum(sizes) // SEGMENT_IDS
             cuts = 1 + np.flatnonzero((starts[1:] != starts[:-1] + sizes[:-1]) | (lot[1:] != lot[:-1]))
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(starts)]):
-                part = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in batch["ids"][a:b]])
+                part = _joined(batch["ids"][a:b])
                 bits, offsets = encode_bits(part, *code.value)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(starts[a:b][:1]), pa.array([batch["key"][a:b].to_pylist()], pa.list_(batch["key"].type)),
