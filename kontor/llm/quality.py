@@ -80,7 +80,8 @@ def fit_rules(labelled: DataFrame, seed: int = 7) -> RuleEnsemble:
     With a single label, or no rows, the ensemble has no rules and gives that label's frequency
     (one half without rows), kept off 0 and 1.
     """
-    data = labelled.select("stats", F.col("label").cast("double").alias("label")).cache()
+    # The rows are few, and fitting runs many short jobs over them: two partitions serve best.
+    data = tables.saved(labelled.select("stats", F.col("label").cast("double").alias("label")), "rule-sample").coalesce(2).cache()
     total, good = data.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, total):
         share = (good + 1) / (total + 2)
@@ -94,7 +95,7 @@ def fit_rules(labelled: DataFrame, seed: int = 7) -> RuleEnsemble:
     columns = [F.col(f"stats.{n}") for n in STATISTICS]
     held = data.select("label", array_to_vector(F.array(
         *(trees.holds(p, columns).cast("double") for p in paths))).alias("features"))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60).fit(held)
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=30).fit(held)
     data.unpersist()
     return RuleEnsemble(lasso.intercept, [(w, p) for w, p in zip(lasso.coefficients.toArray().tolist(), paths) if w])
 
