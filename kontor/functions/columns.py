@@ -96,7 +96,7 @@ def calendar_parts(c: ColumnOrName, prefix: str = "order_") -> dict[str, Column]
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A date, optionally followed by a space or 'T' and a time of day.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def coerce_numeric(c: ColumnOrName) -> Column:
@@ -116,7 +116,7 @@ def coerce_timestamp(c: ColumnOrName) -> Column:
     has_time = F.length(t) > 10
 
     def part(start: int, size: int) -> Column:
-        return F.substring(t, start, size).cast("int")
+        return F.substring(t, start, size).try_cast("int")
 
     return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2),

@@ -60,7 +60,9 @@ class OrderStateTables:
         new_history = history.unionByName(new_rows)
         self.history.commit(new_history)
         history = self.history.read()
-        touched = new_rows.select("order_id").distinct()
+        # All ids of the batch, not only those with new rows: a merge stopped between its two commits
+        # is then completed by running it again.
+        touched = rows.select("order_id").distinct()
         recomputed = latest_orders(history.join(touched, "order_id", "left_semi"))
         recomputed = recomputed.select(*self.current.schema.fieldNames())
         untouched = self.current.read().join(touched, "order_id", "left_anti")

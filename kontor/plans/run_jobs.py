@@ -77,7 +77,7 @@ def _load_steps(spark: SparkSession, tables_dir: str, dates_per_step: int):
     dates = runs.batch_dates(raw)
     for i in range(0, len(dates), max(1, dates_per_step)):
         step = dates[i:i + dates_per_step]
-        batch = raw.where(F.date_format("batch_date", "yyyy-MM-dd").isin(step))
+        batch = raw.where(runs.in_batches(step))
         yield step, lake.facts_by_batch(batch, customers)
 
 

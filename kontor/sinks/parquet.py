@@ -45,7 +45,7 @@ def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] | None
         # A partitioned write of no rows leaves no file to carry the schema; an empty table is
         # written as one schema-only file so that readers still find its columns. (An empty
         # replacement of single partitions has nothing to replace.)
-        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
 
 
 def stage_tables(tables: dict[str, DataFrame], root: str) -> dict[str, int]:

@@ -15,7 +15,4 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        import tempfile
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kontor-test-"))
     yield session
