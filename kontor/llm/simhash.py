@@ -90,7 +90,8 @@ def near_fingerprints(prints: DataFrame, column: str, max_bits: int = MAX_BITS)
             chains.append(F.lit(bits - (1 << 64) if bits >> 63 else bits))
         chain = F.get(F.array(*chains), F.col("first"))
         within &= F.bit_count(differing.bitwiseAND(chain)) <= length * max_bits // n
-    return probes.join(indexed, ["first", "key"]).where(within).select("a", "b").distinct()
+    # Spark estimates both sides by their size before the explode, so it would broadcast too much.
+    return probes.join(indexed.hint("merge"), ["first", "key"]).where(within).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
