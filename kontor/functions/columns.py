@@ -138,3 +138,15 @@ def audit_columns(df: DataFrame, run_date: str | None, loaded_at: _dt.datetime |
         cols["etl_run_date"] = F.lit(str(run_date))
     cols["etl_loaded_at"] = loaded
     return df.withColumns(cols)
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of a money column computed in decimal and returned as a double.
+
+    Double sums depend on the order rows are added in, which differs between partitionings; equal
+    revenues could then compare unequal and change ranks. Amounts are cents, which
+    ``DECIMAL(38,6)`` holds exactly. An infinite amount makes the sum infinite.
+    """
+    amount, infinite = F.col(column), F.lit(float("inf"))
+    finite = F.when(F.abs(amount) < infinite, amount).cast("decimal(38,6)")
+    return F.when(F.max(amount) == infinite, infinite).otherwise(F.sum(finite).cast("double"))

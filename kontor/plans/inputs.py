@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,5 +56,10 @@ def facts_core(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.order_facts_core(gated_orders(spark, tables_dir), gated_customers(spark, tables_dir))
 
 
+def totals_by_segment(spark: SparkSession, tables_dir: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Order totals per customer and ``keys`` over every raw order row, with the segment."""
+    return lake.totals_by_segment(gated_orders(spark, tables_dir), gated_customers(spark, tables_dir), keys)
+
+
 def read_table_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, API_TABLE)

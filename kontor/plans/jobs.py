@@ -45,8 +45,9 @@ def lake_dim_customers(spark: SparkSession, tables_dir: str, run_date: str = lak
 def daily_revenue_by_segment(spark: SparkSession, tables_dir: str,
                              run_date: str = lake.DEFAULT_RUN_DATE,
                              loaded_at: _dt.datetime | None = None) -> DataFrame:
-    return lake.daily_revenue_by_segment(inputs.facts_core(spark, tables_dir), run_date,
-                                         loaded_at or _now())
+    keys = [k for k in schemas.REVENUE_KEYS if k != "customer_segment"]
+    return lake.daily_revenue_from_totals(inputs.totals_by_segment(spark, tables_dir, keys), run_date,
+                                          loaded_at or _now())
 
 
 def article_performance(spark: SparkSession, tables_dir: str, run_date: str = lake.DEFAULT_RUN_DATE,
@@ -61,7 +62,8 @@ def read_order_batch_job(spark: SparkSession, tables_dir: str,
 
 
 def monthly_revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_revenue_by_channel(inputs.facts_core(spark, tables_dir))
+    return reports.monthly_revenue_by_channel(
+        inputs.totals_by_segment(spark, tables_dir, ["order_year", "order_month", "channel"]))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_customers_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_customers_by_segment(inputs.facts_core(spark, tables_dir))
+    return reports.top_customers_by_segment(inputs.totals_by_segment(spark, tables_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

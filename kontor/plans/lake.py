@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kontor import schemas
 from kontor.functions.columns import (
     audit_columns, band_left_closed, calendar_parts, customer_tier, days_since, email_domain,
-    normalize_text,
+    exact_sum, normalize_text,
 )
 from kontor.operators.cleaning import positive_amounts, quality_gate
 from kontor.operators.enrich import enrich_selected_columns
@@ -41,18 +42,21 @@ def gate_articles(articles: DataFrame) -> DataFrame:
     return quality_gate(articles, schemas.REQUIRED["articles"])
 
 
+def sold_orders(gated_orders: DataFrame) -> DataFrame:
+    """Orders with a positive amount, with normalised channel, band and calendar parts."""
+    return positive_amounts(gated_orders).withColumns({
+        "channel": normalize_text("channel"),
+        "amount_category": band_left_closed("amount"),
+        **calendar_parts("order_date"),
+    })
+
+
 def order_facts_core(gated_orders: DataFrame, gated_customers: DataFrame,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows without audit columns: positive amounts, normalised channel, band, calendar
     parts and the customer's segment and name (left join on exact id text). ``keep`` names
     extra order columns to carry through, such as the batch date."""
-    o = positive_amounts(gated_orders)
-    o = o.withColumns({
-        "channel": normalize_text("channel"),
-        "amount_category": band_left_closed("amount"),
-        **calendar_parts("order_date"),
-    })
-    facts = enrich_selected_columns(o, gated_customers)
+    facts = enrich_selected_columns(sold_orders(gated_orders), gated_customers)
     return facts.select(*schemas.FACT_COLUMNS, *keep)
 
 
@@ -106,6 +110,33 @@ def daily_revenue_by_segment(facts: DataFrame, run_date: str | None = DEFAULT_RU
     return audit_columns(agg, run_date, loaded_at) if audit else agg
 
 
+def totals_by_segment(gated_orders: DataFrame, gated_customers: DataFrame,
+                      keys: Sequence[str] = ()) -> DataFrame:
+    """Order totals per customer and ``keys``, with the customer's segment: ``revenue``,
+    ``order_rows``, ``order_count`` and ``units``.
+
+    Adding up before the join leaves few rows of a customer with very many orders, who would
+    otherwise meet one task. Repeated customer ids repeat the totals, as they repeat fact rows, so
+    sums over the result equal sums over the facts."""
+    totals = sold_orders(gated_orders).groupBy("customer_id", *keys).agg(
+        exact_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("order_rows"),
+        F.count("order_id").alias("order_count"), F.sum("quantity").alias("units"))
+    return enrich_selected_columns(totals, gated_customers, columns={"segment": "customer_segment"})
+
+
+def daily_revenue_from_totals(totals: DataFrame, run_date: str = DEFAULT_RUN_DATE,
+                              loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """The table of :func:`daily_revenue_by_segment`, from totals per customer and day."""
+    agg = totals.groupBy(*schemas.REVENUE_KEYS).agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("order_count").alias("order_count"),
+        (F.sum("revenue") / F.sum("order_rows")).alias("avg_order_value"),
+        F.countDistinct("customer_id").alias("unique_customers"),
+        F.sum("units").cast("bigint").alias("total_units_sold"),
+    )
+    return audit_columns(agg, run_date, loaded_at)
+
+
 def article_performance(gated_articles: DataFrame, run_date: str = DEFAULT_RUN_DATE,
                         loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Every gated article row with a seven-row rolling view sum per category and a dense rank

@@ -10,26 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontor.functions.columns import email_domain, normalize_text
+from kontor.functions.columns import email_domain, exact_sum, normalize_text
 from kontor.operators.ranking import dense_rank_global
 from kontor.operators.windows import top_k_per_group
 
 
-def exact_sum(column: str) -> Column:
-    """Sum of a money column computed in decimal and returned as a double.
-
-    Double sums depend on the order rows are added in, which differs between partitionings; equal
-    revenues could then compare unequal and change ranks. Amounts are cents, which
-    ``DECIMAL(38,6)`` holds exactly.
-    """
-    return F.sum(F.col(column).cast("decimal(38,6)")).cast("double")
-
-
-def monthly_revenue_by_channel(facts: DataFrame) -> DataFrame:
-    """Revenue, fact rows and distinct customers per order year, month and channel."""
-    return facts.groupBy("order_year", "order_month", "channel").agg(
-        F.sum("amount").alias("revenue"),
-        F.count(F.lit(1)).alias("order_rows"),
+def monthly_revenue_by_channel(totals: DataFrame) -> DataFrame:
+    """Revenue, fact rows and distinct customers per order year, month and channel, from order
+    totals per customer and these keys."""
+    return totals.groupBy("order_year", "order_month", "channel").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("order_rows").alias("order_rows"),
         F.countDistinct("customer_id").alias("customers"),
     )
 
@@ -47,9 +38,10 @@ def customer_order_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_by_segment(facts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest revenue per customer segment (ties by id)."""
-    rev = facts.groupBy("customer_segment", "customer_id").agg(exact_sum("amount").alias("revenue"))
+def top_customers_by_segment(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest revenue per customer segment (ties by id), from order
+    totals per customer."""
+    rev = totals.groupBy("customer_segment", "customer_id").agg(exact_sum("revenue").alias("revenue"))
     top = top_k_per_group(rev, ["customer_segment"],
                           [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_first()],
                           k, output="rank_no")

@@ -30,6 +30,16 @@ def test_bad_bodies_are_reported_not_turned_into_rows(spark):
                    "42": "not_records", '"text"': "not_records", None: "unparseable", "[]": None}
 
 
+def test_validity_of_bodies_that_the_variant_parser_refuses(spark):
+    # Made-up bodies for the test; the last five are not one JSON value.
+    bodies = {'{"id":1,"id":2}': 1, '[{"id":1,"id":2},{"id":3}]': 2, '{"id":1,"id":2} x': 0, '{"id":1,"id":2}, 3': 0,
+              '{"id":1,"id":2}] [1': 0, '{"id":1,"id":2},"w":{"id":3}': 0, "{'id':1,'id':2}": 0}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r["body"]: r["p"] for r in df.select("body", body_problem(df.body).alias("p")).collect()}
+    assert got == {b: None if n else "unparseable" for b, n in bodies.items()}
+    assert json_records(df, REC).count() == sum(bodies.values())
+
+
 def _responses(spark, rows):
     schema = ("response_id long, request_id long, endpoint string, request_params string, "
               "requested_at timestamp_ntz, attempt int, status_code int, body string")

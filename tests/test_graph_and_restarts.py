@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.columns import coerce_timestamp
 from kontor.operators.graph import connected_components, link_components
-from kontor.plans import runs
+from kontor.plans import basic, lake, models, runs
 from kontor.plans.merges import OrderStateTables
 from kontor.sinks.warehouse import ParquetWarehouse
 
@@ -66,3 +66,43 @@ def test_load_modes(spark, tmp_path):
         warehouse.load(rows, "t", "fail")
     with pytest.raises(ValueError, match="unknown load mode"):
         warehouse.load(rows, "t", "upsert")
+
+
+def test_a_corrected_batch_with_moved_order_dates_replaces_the_first(spark, tmp_path):
+    def facts(*orders):
+        rows = [(o, d, dt.date.fromisoformat(day).year, dt.date.fromisoformat(day).month) for o, d, day in orders]
+        return spark.createDataFrame(rows, "order_id string, etl_run_date string, order_year int, order_month int")
+
+    path = str(tmp_path / "facts")
+    runs._replace_dates(spark, facts(("O1", "2024-03-01", "2024-01-31"), ("O2", "2024-03-02", "2024-03-01")), path,
+                        ["2024-03-01", "2024-03-02"])
+    runs._replace_dates(spark, facts(("O1", "2024-03-01", "2024-02-01"), ("O3", "2024-03-03", "2024-03-03")), path,
+                        ["2024-03-01", "2024-03-03"])
+    rows = runs.read_facts(spark, path).select("order_id", "etl_run_date", "order_month").collect()
+    assert sorted(map(tuple, rows)) == [("O1", "2024-03-01", 2), ("O2", "2024-03-02", 3), ("O3", "2024-03-03", 3)]
+
+
+def test_a_busy_customer_is_added_up_before_the_join(spark):
+    schema = "order_id string, customer_id string, amount double, quantity int, order_date timestamp_ntz, channel string"
+    day = dt.datetime(2024, 3, 5)
+    orders = spark.createDataFrame([("O1", "C1", 1.5, 2, day, "Web"), ("O2", "C1", 2.5, None, day, "web "),
+                                    ("O3", "C2", 4.0, 1, day, "web"), ("O4", "C2", float("inf"), 1, day, "app")], schema)
+    customers = spark.createDataFrame([("C1", "basic", "a"), ("C1", "premium", "a")], "id string, segment string, name string")
+    totals = lake.totals_by_segment(orders, customers, ["channel"])
+    assert sorted(map(tuple, totals.select("customer_id", "channel", "customer_segment", "revenue", "order_rows", "units").collect()),
+                  key=str) == [("C1", "web", "basic", 4.0, 2, 2), ("C1", "web", "premium", 4.0, 2, 2),
+                               ("C2", "app", None, float("inf"), 1, 1), ("C2", "web", None, 4.0, 1, 1)]
+
+
+def test_order_columns_are_typed_whatever_the_spelling_of_their_names(spark):
+    rows = spark.createDataFrame([("2024-01-15", "75")], ["Order_Date", " Amount"])
+    typed = basic.normalize_orders(rows).first()
+    assert (typed["order_date"], typed["amount"], typed["amount_category"]) == (dt.datetime(2024, 1, 15), 75.0, "mittel")
+
+
+def test_all_channels_are_forecast_for_the_same_days(spark):
+    facts = spark.createDataFrame([("web", dt.datetime(2024, 3, 1), 7.0), ("web", dt.datetime(2024, 3, 9), 7.0),
+                                   ("app", dt.datetime(2024, 3, 2), 7.0)], "channel string, order_date timestamp_ntz, amount double")
+    days = models.seasonal_forecast(models.daily_channel_revenue(facts), 3).groupBy("channel").agg(
+        F.min("forecast_date").alias("a"), F.max("forecast_date").alias("b")).collect()
+    assert {tuple(r)[1:] for r in days} == {(dt.date(2024, 3, 10), dt.date(2024, 3, 12))} and len(days) == 2
