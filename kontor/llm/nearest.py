@@ -63,7 +63,9 @@ def fit_lists(sample: np.ndarray, top: float, lists: int, seed: int = 11, turns:
     rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
     found = Lists(np.zeros((0, size), np.float32), rotation, top)
     points = found.lifted(sample)
-    found.centroids = points[rng.choice(len(points), min(lists, len(points)), replace=False)]
+    # Equal centroids would deal equal vectors to different lists.
+    different = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+    found.centroids = points[rng.choice(different, min(lists, len(different)), replace=False)]
     for _ in range(turns):
         nearest = found.distances(points).argmin(1)
         sums = np.zeros((len(found.centroids), size))
@@ -77,11 +79,14 @@ def scan(queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[np.nda
     """For each rotated query, the candidates that the tests leave, the k nearest most likely among
     them."""
     size = candidates.shape[1]
+    # Small distances are differences of large numbers, so rounding grows with the vectors' lengths.
+    longest = (candidates ** 2).sum(1).max(initial=0)
+    rounding = size * np.finfo(np.float32).eps * (longest + (queries ** 2).sum(1))
     edges = [*range(0, size, BLOCK_DIMENSIONS), size]
     first = slice(0, edges[1])
     near = ((candidates[:, first] ** 2).sum(1) + (queries[:, first] ** 2).sum(1)[:, None]
             - 2 * queries[:, first] @ candidates[:, first].T)
-    for query, partial in zip(queries, near):
+    for query, partial, slack in zip(queries, near, rounding):
         left = np.arange(len(candidates))
         if len(left) > k:
             best, limit = left, np.inf
@@ -93,7 +98,7 @@ def scan(queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[np.nda
                     if farthest < limit:
                         best, limit = likely, farthest
                 allowed = limit * (1 + TEST_WIDTH / a ** 0.5) ** 2 * a / size if a < size else limit * (1 + 1e-5)
-                keep = partial <= allowed
+                keep = partial <= allowed + slack
                 left, partial = left[keep], partial[keep]
                 if a < size:
                     partial = partial + ((candidates[left, a:b] - query[a:b]) ** 2).sum(1)
@@ -178,15 +183,24 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(candidates) and len(queries):
-            x, q = _matrix(candidates["v"]), _matrix(queries["v"])
+            # Equal vectors are compared once, so they stay or go together. Of each, the smallest
+            # k + 1 keys are enough: one may be the query's own.
+            candidates = candidates.sort_values("id", kind="stable")
+            candidates = candidates[candidates.groupby("v", sort=False).cumcount() <= k]
+            copy_of, distinct = pd.factorize(candidates["v"])
+            x, q = _matrix(distinct), _matrix(queries["v"])
             ids, own = candidates["id"].to_numpy(), candidates["row"].to_numpy()
             exact = x.astype(np.float64)
             rotated = shared.value.lifted(x)
             for at in range(0, len(q), 256):
                 some = q[at:at + 256]
                 for i, left in enumerate(scan(shared.value.asked(some), rotated, k + 1), at):
-                    left = left[own[left] != queries["row"].iat[i]]
-                    scores = exact[left] @ q[i].astype(np.float64)
+                    # Summed row by row: a matrix product may round equal vectors differently.
+                    score = np.full(len(x), np.nan)
+                    score[left] = (exact[left] * q[i].astype(np.float64)).sum(1)
+                    scores = score[copy_of]
+                    left = np.flatnonzero(~np.isnan(scores) & (own != queries["row"].iat[i]))
+                    scores = scores[left]
                     best = np.lexsort((ids[left], -scores))[:k]
                     out.append(pd.DataFrame({"query_row": queries["row"].iat[i], "query_id": queries["id"].iat[i],
                                              "vec_id": ids[left][best], "score": scores[best]}))

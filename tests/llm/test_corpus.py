@@ -117,6 +117,24 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
     assert nearest.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_a_unit_vector_rank_by_key(spark):
+    rng = np.random.default_rng(10)
+    x = rng.standard_normal((1200, 64))
+    copies = np.sort(rng.choice(1200, 50, replace=False))
+    copies[0] = 0
+    x[copies] = x[0]
+    # Next to the copies, but none of them.
+    x[1199] = x[0] + 0.05 * rng.standard_normal(64)
+    copies = copies[copies != 1199]
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    asking = [*copies.tolist(), 1199]
+    found = {}
+    for r in nearest.nearest_neighbours(df, F.col("vec_id").isin(asking), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {q: [c for c in copies.tolist() if c != q][:10] for q in asking}
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "same"), (2, "http://b/\r\nx", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (None, "u", "x")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
