@@ -94,6 +94,25 @@ def test_fixed_patterns_match_plain_ones(spark):
     assert [r["t"] for r in shown.collect()][-1] == "[EMAIL]"
 
 
+def test_respelled_data_is_added_in_held_out_texts(spark):
+    # All names, addresses and numbers are made up for the test.
+    rng = np.random.default_rng(12)
+
+    def text(i):
+        a, b, c, d = (int(n) for n in rng.integers(1000, 9999, 4))
+        word = "abcdefgh"[i % 8:] + "xyz"[i % 3]
+        loose = [f"({a % 900 + 100}) {b % 900 + 100}-{c}", f"kim{d} (at) mail{i % 7}.example.com"]
+        others = [f"20{a % 90 + 10}-0{b % 9 + 1}-1{c % 10}", f"1{a % 10}/1{b % 3}/20{c % 90 + 10}", f"$ {a}{b}.{c % 90 + 10}", f"version {a}.{b}.{c}"]
+        fixed = [f"+1 ({b % 900 + 100}) {a % 900 + 100}-{d}", f"lee{c}@mail{i % 5}.example.org"]
+        return f"{word} {loose[0]}, and {others[0]} or {fixed[0]} with {others[1]}; {loose[1]}. From {others[2]} to {fixed[1]} in {others[3]} {word}", {*loose, *fixed}
+
+    known = spark.createDataFrame([(text(i)[0],) for i in range(400)], "text string")
+    new = [text(i) for i in range(400, 440)]
+    marked = private_data.with_private_data(spark.createDataFrame([(t,) for t, _ in new], "text string"), private_data.fit_candidates(known))
+    found = {r["text"]: {r["text"][s["start"]:s["end"]] for s in r["spans"]} for r in marked.collect()}
+    assert found == dict(new)
+
+
 def test_neighbours_recall_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(9)
     x = rng.standard_normal((1500, 16)).astype(np.float32)
