@@ -14,8 +14,13 @@ from kontor.llm import packing, private_data, quality, simhash, tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts. It learns from the labelled ones among them."""
+    """Documents that the quality classifier accepts. It learns from the labelled ones among them.
+
+    All documents stay if it found no rule, as without labels: it then gives every document the same
+    score and cannot tell good ones from poor ones."""
     model = quality.fit_quality(docs, tables.read(spark, sf_dir, "labels"))
+    if not model.rules:
+        return docs
     return quality.score_documents(docs, model).where(F.col("score") >= quality.ACCEPTED).select(*docs.columns)
 
 

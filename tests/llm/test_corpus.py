@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kontor.llm import nearest, private_data, quality, simhash, sketches, url_filters, warc
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -68,6 +69,13 @@ def test_rules_separate_held_out_documents(spark):
     assert not alone.rules
 
 
+@pytest.mark.parametrize("labels", [[], [(77, 1)], [(1, 1)]])
+def test_all_documents_stay_without_a_learned_rule(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(i, " ".join(WORDS[i:i + 50])) for i in range(20)], "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == 20
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
 
