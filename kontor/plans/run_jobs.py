@@ -14,8 +14,6 @@ from kontor.session import run_folder
 from kontor.sinks.warehouse import ParquetWarehouse
 from kontor.sources.files import read_order_batch, table_path
 
-from kontor.plans.jobs import REPLAY_DATES_PER_STEP
-
 
 def _transform_inputs(spark: SparkSession, tables_dir: str, run_date: str):
     orders = read_order_batch(spark, table_path(tables_dir, inputs.ORDERS_TABLE), run_date)
@@ -58,8 +56,8 @@ def daily_lake_run(spark: SparkSession, tables_dir: str, run_date: str = lake.DE
 
 
 def lake_backfill(spark: SparkSession, tables_dir: str,
-                  dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
-    """The daily flow for every batch date, ascending; facts and revenue loaded per date."""
+                  dates_per_step: int = 1) -> DataFrame:
+    """The daily flow for every batch date, ascending, one run per date."""
     root = run_folder(spark, "backfill")
     return runs.backfill(spark, root, inputs.raw_orders(spark, tables_dir), inputs.accounts(spark, tables_dir),
                          inputs.read_table_api(spark, tables_dir), ParquetWarehouse(spark, f"{root}/warehouse"),
@@ -82,7 +80,7 @@ def _load_steps(spark: SparkSession, tables_dir: str, dates_per_step: int):
 
 
 def fact_orders_idempotent_append(spark: SparkSession, tables_dir: str,
-                                  dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
+                                  dates_per_step: int = 1) -> DataFrame:
     """Load every batch's facts into a persistent table, each load run twice (a job and its
     restart); keys already loaded are skipped, so the second run adds nothing."""
     table = f"{run_folder(spark, 'fact_append')}/fact_orders"
@@ -93,7 +91,7 @@ def fact_orders_idempotent_append(spark: SparkSession, tables_dir: str,
 
 
 def revenue_incremental_refresh(spark: SparkSession, tables_dir: str,
-                                dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
+                                dates_per_step: int = 1) -> DataFrame:
     """Load batches into the facts and, after each load, recompute only the revenue days the
     load touched from all facts loaded so far; returns the revenue table after the last load."""
     root = run_folder(spark, "revenue_refresh")

@@ -2,6 +2,7 @@
 change nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kontor.plans import reference_sql as R
 from kontor.plans import run_jobs as J
@@ -77,3 +78,28 @@ def test_daily_rerun_and_backfill_resume(spark, tmp_path):
     log = runs.backfill(spark, root, raw, accounts, api, wh, dates_per_step=150)
     same_rows(log, duck_rows(R.LAKE_BACKFILL_SQL, d), rel=1e-9)
     assert wh.count("fact_orders") == sum(r.fact_rows for r in log.collect())
+
+
+@pytest.mark.parametrize("dates_per_step", [1, 3])
+def test_backfill_builds_all_tables_of_each_date(spark, tmp_path, dates_per_step):
+    from kontor.plans import inputs, runs
+    from kontor.sinks.warehouse import ParquetWarehouse
+
+    d, root = data_dir("sf0.01"), str(tmp_path)
+    raw = inputs.raw_orders(spark, d)
+    dates = runs.batch_dates(raw)[:3]
+    runs.backfill(spark, root, raw.where(runs.in_batches(dates)), inputs.accounts(spark, d), inputs.read_table_api(spark, d),
+                  ParquetWarehouse(spark, root + "/warehouse"), dates_per_step)
+    for name in runs.TABLE_ORDER:
+        assert {p.name for p in (tmp_path / "processed" / name).glob("etl_run_date=*")} == {f"etl_run_date={x}" for x in dates}
+
+
+def test_restaging_several_dates_empties_a_date_without_rows(spark, tmp_path):
+    from kontor.plans import runs
+
+    dates = ["2024-01-01", "2024-01-02"]
+    rows = spark.createDataFrame([("1", dates[0]), ("2", dates[1])], "order_id string, run_date string")
+    for staged in (rows, rows.where("order_id = '1'")):
+        runs.stage(spark, str(tmp_path), dates, staged, staged, staged)
+    assert [r["run_date"] for r in runs.read_staged(spark, str(tmp_path), "orders", dates).select(
+        "order_id", F.col("run_date").cast("string")).collect()] == dates[:1]
