@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kontor.session import run_folder
 
@@ -21,3 +22,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(spark, purpose)
     df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "1").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def schema_with(df: DataFrame, more: str) -> T.StructType:
+    """The columns of ``df`` followed by ``more``, given as ``name type, ...``."""
+    return T.StructType([*df.schema.fields, *T.StructType.fromDDL(more).fields])
