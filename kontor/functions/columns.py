@@ -145,8 +145,11 @@ def exact_sum(column: str) -> Column:
 
     Double sums depend on the order rows are added in, which differs between partitionings; equal
     revenues could then compare unequal and change ranks. Amounts are cents, which
-    ``DECIMAL(38,6)`` holds exactly. An infinite amount makes the sum infinite.
+    ``DECIMAL(38,6)`` holds exactly. Amounts from 1e15 on, where doubles hold no cents, are added as
+    doubles, so no amount is out of range. NaN is left out.
     """
-    amount, infinite = F.col(column), F.lit(float("inf"))
-    finite = F.when(F.abs(amount) < infinite, amount).cast("decimal(38,6)")
-    return F.when(F.max(amount) == infinite, infinite).otherwise(F.sum(finite).cast("double"))
+    amount = F.col(column)
+    large = (F.abs(amount) >= 1e15) & ~F.isnan(amount)
+    exact = F.sum(F.when(F.abs(amount) < 1e15, amount).cast("decimal(38,6)")).cast("double")
+    rest = F.sum(F.when(large, amount))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)

@@ -66,3 +66,17 @@ def merge_latest(current: DataFrame, changes: DataFrame, key: Sequence[str],
     untouched = current.join(touched, list(key), "left_anti")
     candidates = current.join(touched, list(key), "left_semi").unionByName(changes).dropDuplicates()
     return untouched.unionByName(latest_per_key(candidates, key, newest_first))
+
+
+def customer_versions(account_rows: DataFrame) -> DataFrame:
+    """Every known version of each customer with the period in which it was valid: ``valid_from`` (its
+    ``updated_at``), ``valid_to`` (that of the next version) and ``is_current``.
+
+    Rows without ``updated_at`` are left out. Of different rows with one id and ``updated_at``, the
+    first by e-mail, segment, name, created_at and active (ascending, NULLs first) is the version."""
+    tie = F.struct(*CUSTOMER_TIE_ORDER)
+    versions = account_rows.where(F.col("updated_at").isNotNull()).groupBy("id", "updated_at").agg(F.min(tie).alias("v"))
+    later = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
+    return versions.select("id", "v.name", "v.email", "v.segment", "v.created_at", "v.active",
+                           F.col("updated_at").alias("valid_from"), later.alias("valid_to")) \
+        .withColumn("is_current", F.col("valid_to").isNull())

@@ -243,3 +243,41 @@ def revenue_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days
     last = daily.agg(F.max("day")).first()[0]
     cutoff = (last - _dt.timedelta(days=horizon_days)).isoformat()
     return models.forecast_error(daily, cutoff, horizon_days).withColumn("cutoff", F.lit(cutoff).cast("date"))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known version of each customer with its period of validity, kept in a stored table."""
+    from kontor.plans.merges import customer_history_table, merge_customer_history
+    from kontor.session import run_folder
+    history = customer_history_table(spark, run_folder(spark, "customer_history"))
+    merge_customer_history(history, inputs.accounts(spark, tables_dir))
+    return history.read()
+
+
+def revenue_by_segment_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.operators.versions import customer_versions
+    return reports.revenue_by_segment_at_order(inputs.gated_orders(spark, tables_dir),
+                                               customer_versions(inputs.accounts(spark, tables_dir)))
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_restatement(inputs.raw_orders(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.products_bought_together(lake.sold_orders(inputs.gated_orders(spark, tables_dir)))
+
+
+def revenue_preview(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:
+    """Any few rows of the daily revenue table, for a quick look after a run."""
+    return reports.preview(daily_revenue_by_segment(spark, tables_dir), rows).drop(*schemas.AUDIT_COLUMNS)
+
+
+def api_article_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.sources.api import article_table
+    return article_table(inputs.read_table_api(spark, tables_dir))
+
+
+def api_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.sources.api import product_catalogue
+    return product_catalogue(inputs.read_table_api(spark, tables_dir))

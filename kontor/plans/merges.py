@@ -12,8 +12,11 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kontor.operators.versions import CUSTOMER_TIE_ORDER, latest_orders, merge_latest
+from kontor import schemas
+from kontor.operators.versions import CUSTOMER_TIE_ORDER, customer_versions, latest_orders, merge_latest
+from kontor.sinks.keyed import KeyedTable
 from kontor.sinks.snapshots import SnapshotTable
 
 
@@ -102,3 +105,25 @@ def published_customers(state: DataFrame) -> DataFrame:
     return state.where(F.col("active")).select(
         "id", "name", "email", "segment", "created_at", "updated_at")
 
+
+
+CUSTOMER_HISTORY = T.StructType([
+    *schemas.CUSTOMERS.fields, T.StructField("active", T.BooleanType()), T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()), T.StructField("is_current", T.BooleanType())])
+
+
+def customer_history_table(spark: SparkSession, path: str, parts: int = 16) -> KeyedTable:
+    """The stored history of all customers, as :func:`kontor.operators.versions.customer_versions` gives it."""
+    return KeyedTable(spark, path, CUSTOMER_HISTORY, ["id"], parts)
+
+
+def merge_customer_history(history: KeyedTable, account_rows: DataFrame) -> int:
+    """Add the versions in ``account_rows`` to the stored history. Rows merged before change nothing, and
+    a version that arrives late splits the period it falls into. Returns rows written."""
+    rows = account_rows.where(F.col("updated_at").isNotNull()).select(*schemas.SOURCE_CUSTOMERS.fieldNames())
+
+    def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        known = stored.withColumn("updated_at", F.col("valid_from")).select(*schemas.SOURCE_CUSTOMERS.fieldNames())
+        return customer_versions(known.unionByName(changes))
+
+    return history.merge(rows, merged)

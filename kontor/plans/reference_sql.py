@@ -422,3 +422,75 @@ STREAM_ARTICLE_VIEWS_SQL = """
 SELECT article_id, max(views) AS views, count(*) AS deliveries FROM articles
 WHERE article_id IS NOT NULL GROUP BY ALL
 """
+
+CUSTOMER_HISTORY_SQL = """
+WITH v AS (SELECT id, name, email, segment, created_at, active, updated_at AS valid_from FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY email NULLS FIRST, segment NULLS FIRST,
+         name NULLS FIRST, created_at NULLS FIRST, active NULLS FIRST) AS rn
+  FROM reader_accounts WHERE updated_at IS NOT NULL) WHERE rn = 1)
+SELECT *, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from)
+"""
+
+REVENUE_BY_SEGMENT_AT_ORDER_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SQL}),
+f AS (SELECT id, min(valid_from) AS first_from FROM h GROUP BY id),
+o AS (SELECT * FROM ({GATED_ORDERS_SQL}) WHERE amount > 0 AND NOT isnan(amount) AND order_date IS NOT NULL)
+SELECT date_trunc('month', o.order_date)::DATE AS month, lower(trim(h.segment)) AS segment,
+       sum(o.amount) AS revenue, count(*) AS order_rows, count(DISTINCT o.customer_id) AS customers
+FROM o LEFT JOIN f ON f.id = o.customer_id
+       LEFT JOIN h ON h.id = o.customer_id AND h.valid_from <= greatest(o.order_date, f.first_from)
+                  AND (h.valid_to IS NULL OR h.valid_to > greatest(o.order_date, f.first_from))
+GROUP BY ALL
+"""
+
+# Builds the orders as of the end of every day anew.
+REVENUE_RESTATEMENT_SQL = """
+WITH days AS (SELECT DISTINCT CAST(order_date AS DATE) AS order_day FROM shop_orders WHERE order_date IS NOT NULL),
+ends AS (SELECT order_day, order_day AS as_of, 'first' AS report FROM days
+         UNION ALL SELECT NULL, (SELECT max(batch_date) FROM shop_orders), 'final'),
+winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, batch_date ORDER BY status NULLS FIRST,
+         channel NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST, amount NULLS FIRST, quantity NULLS FIRST,
+         order_date NULLS FIRST) AS rn FROM shop_orders WHERE order_id IS NOT NULL) WHERE rn = 1),
+states AS (SELECT e.order_day AS reported, e.report, w.* FROM ends e JOIN winners w ON w.batch_date <= e.as_of
+           QUALIFY row_number() OVER (PARTITION BY e.report, e.order_day, w.order_id ORDER BY w.batch_date DESC) = 1),
+counted AS (SELECT CAST(order_date AS DATE) AS order_day, report, amount FROM states
+            WHERE order_date IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+              AND coalesce(lower(trim(status)), '') NOT IN ('cancelled', 'refunded')
+              AND (report = 'final' OR CAST(order_date AS DATE) = reported))
+SELECT order_day, count(*) FILTER (report = 'first') AS first_orders,
+       coalesce(sum(amount) FILTER (report = 'first'), 0) AS first_revenue,
+       count(*) FILTER (report = 'final') AS final_orders,
+       coalesce(sum(amount) FILTER (report = 'final'), 0) AS final_revenue
+FROM counted GROUP BY order_day
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {FACTS_CTE},
+b AS (SELECT DISTINCT customer_id, product_id FROM facts WHERE product_id IS NOT NULL),
+p AS (SELECT x.product_id, y.product_id AS also_bought_id, count(*) AS customers_both
+      FROM b x JOIN b y USING (customer_id) WHERE x.product_id <> y.product_id GROUP BY ALL)
+SELECT p.product_id, CAST(row_number() OVER (PARTITION BY p.product_id ORDER BY customers_both DESC, also_bought_id) AS INT) AS rank_no,
+       also_bought_id, customers_both, c.customers
+FROM p JOIN (SELECT product_id, count(*) AS customers FROM b GROUP BY ALL) c USING (product_id)
+QUALIFY rank_no <= 5
+"""
+
+READER_ERASURE_SQL = f"""
+WITH {FACTS_CTE}, gone AS (SELECT DISTINCT lower(trim(id)) AS id FROM reader_accounts WHERE NOT active)
+SELECT CASE WHEN g.id IS NULL THEN f.customer_id END AS customer_id, f.* EXCLUDE (customer_id, customer_name),
+       CASE WHEN g.id IS NULL THEN f.customer_name END AS customer_name
+FROM facts f LEFT JOIN gone g ON lower(trim(f.customer_id)) = g.id
+"""
+
+MONTHLY_FACT_ARCHIVE_SQL = f"""
+WITH {FACTS_CTE}
+SELECT CASE WHEN order_date IS NULL THEN 'fact_orders_undated' ELSE strftime(order_date, 'fact_orders_%Y_%m') END AS table_name,
+       count(*) AS rows_archived, sum(amount) AS revenue, true AS rerun_refused
+FROM facts GROUP BY ALL
+"""
+
+CORRECTED_BATCH_FACTS_SQL = f"""
+WITH {BATCH_FACTS_CTE}
+SELECT * FROM bfacts WHERE coalesce(lower(trim(status)), '') <> 'cancelled'
+"""

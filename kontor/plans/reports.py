@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.columns import email_domain, exact_sum, normalize_text
+from kontor.operators.as_of import join_state_at
+from kontor.operators.cleaning import positive_amounts
 from kontor.operators.ranking import dense_rank_global
+from kontor.operators.versions import ORDER_TIE_ORDER
 from kontor.operators.windows import top_k_per_group
 
 
@@ -282,6 +285,64 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select("id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def revenue_by_segment_at_order(gated_orders: DataFrame, customer_versions: DataFrame) -> DataFrame:
+    """Monthly revenue, order rows and customers by the segment that each customer had when ordering.
+    Every order with a positive amount and a date counts once; unknown customers have no segment."""
+    orders = positive_amounts(gated_orders).where(F.col("order_date").isNotNull()).select("customer_id", "order_date", "amount")
+    placed = join_state_at(orders, customer_versions, "customer_id", "order_date", "id", "valid_from", ["segment"])
+    return placed.groupBy(F.trunc(F.to_date("order_date"), "month").alias("month"), normalize_text("segment").alias("segment")).agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("order_rows"), F.countDistinct("customer_id").alias("customers"))
+
+
+def revenue_restatement(raw_orders: DataFrame) -> DataFrame:
+    """Orders and revenue of each order day as first reported at the end of that day, and as known
+    after the last batch.
+
+    Each version of an order is current from its batch until the order's next one. A day's first
+    report counts the versions that were current on that day, so no past state is built anew. Orders
+    without a date or a positive amount, and cancelled or refunded ones, do not count."""
+    versions = raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id", "batch_date").agg(
+        F.min(F.struct(*ORDER_TIE_ORDER)).alias("v"))
+    until = F.lead("batch_date").over(Window.partitionBy("order_id").orderBy("batch_date"))
+    status = F.coalesce(normalize_text("status"), F.lit(""))
+    counted = positive_amounts(versions.select("v.*", "batch_date", until.alias("until"))) \
+        .where(F.col("order_date").isNotNull() & ~status.isin("cancelled", "refunded")) \
+        .withColumn("order_day", F.to_date("order_date"))
+    at_first = (F.col("batch_date") <= F.col("order_day")) & (F.col("until").isNull() | (F.col("until") > F.col("order_day")))
+    at_last = F.col("until").isNull()
+
+    def totals(name: str, when: Column) -> list[Column]:
+        return [F.count_if(when).alias(f"{name}_orders"),
+                F.coalesce(F.sum(F.when(when, F.col("amount"))), F.lit(0.0)).alias(f"{name}_revenue")]
+
+    return counted.where(at_first | at_last).groupBy("order_day").agg(*totals("first", at_first), *totals("final", at_last))
+
+
+#: Products of one customer that a task pairs with all products of that customer.
+PRODUCTS_PER_LOT = 500
+
+
+def products_bought_together(orders: DataFrame, top: int = 5) -> DataFrame:
+    """For each product, the ``top`` other products that most of its buyers also bought.
+
+    Orders are first reduced to the different products of each customer. A customer with very many
+    products is dealt in lots over several tasks, and the pairs are counted within each task before
+    they move, so at most one row per pair of products leaves it."""
+    bought = orders.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
+    lots = F.ceil(F.count(F.lit(1)) / PRODUCTS_PER_LOT).cast("int").alias("lots")
+    bought = bought.join(bought.groupBy("customer_id").agg(lots), "customer_id")
+    one = bought.select("customer_id", F.col("product_id").alias("a"), F.pmod(F.xxhash64("product_id"), "lots").cast("int").alias("lot"))
+    other = bought.select("customer_id", F.col("product_id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"))
+    # Both orders of a pair have the same count, so one is enough.
+    pairs = one.join(other, ["customer_id", "lot"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("customers_both"))
+    both = pairs.select(F.col("a").alias("product_id"), F.col("b").alias("also_bought_id"), "customers_both").unionByName(
+        pairs.select(F.col("b").alias("product_id"), F.col("a").alias("also_bought_id"), "customers_both"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("customers_both"), "also_bought_id")
+    ranked = both.withColumn("rank_no", F.row_number().over(best)).where(F.col("rank_no") <= top)
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"))
+    return ranked.join(buyers, "product_id").select("product_id", "rank_no", "also_bought_id", "customers_both", "customers")
+
+
 def preview(df: DataFrame, n: int = 5, order: list | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order`` when given (so a preview can be compared), otherwise
     any ``n`` rows. Spark plans an ordered limit as a top-k per partition, not a full sort."""

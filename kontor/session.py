@@ -30,6 +30,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/kontor/{purpose}/{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`run_folder` named for this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _SHIPPED: set[str] = set()
 
 

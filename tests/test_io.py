@@ -5,8 +5,11 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from kontor.plans import archive
+from kontor.sinks.parquet import write_parquet
 from kontor.sinks.snapshots import SnapshotTable
 from kontor.sinks.warehouse import APPEND, REPLACE, JdbcWarehouse, ParquetWarehouse, load_tables
 from kontor.sources.csv_exports import read_order_exports
@@ -50,13 +53,54 @@ def test_jdbc_warehouse_modes_and_empty_skip(spark):
     assert out == {"dim_y": (REPLACE, 2), "fact_y": (APPEND, 0)}
 
 
-def test_parquet_warehouse_replaces_partitions_of_a_rerun(spark, tmp_path):
-    wh = ParquetWarehouse(spark, str(tmp_path / "wh"))
-    day1 = spark.createDataFrame([("O1", "2024-01-15"), ("O2", "2024-01-15")], "order_id string, etl_run_date string")
-    day2 = spark.createDataFrame([("O3", "2024-01-16")], "order_id string, etl_run_date string")
-    for df in (day1, day2, day1):
-        wh.load(df, "fact_orders", APPEND, replace_partitions=["etl_run_date"])
-    assert sorted(r.order_id for r in wh.read("fact_orders").collect()) == ["O1", "O2", "O3"]
+@pytest.mark.parametrize("kind", ["parquet", "sql"])
+def test_reload_replaces_the_named_dates_alone(spark, tmp_path, kind):
+    wh = ParquetWarehouse(spark, str(tmp_path / "wh")) if kind == "parquet" else \
+        JdbcWarehouse(spark, f"jdbc:derby:memory:wh_{uuid.uuid4().hex};create=true", DERBY)
+    facts = spark.createDataFrame([("O1", "2024-01-15"), ("O2", "2024-01-15"), ("O3", "2024-01-16"), ("O4", "2024-01-17")],
+                                  "order_id string, etl_run_date string")
+    dates = ["2024-01-15", "2024-01-16", "2024-01-17"]
+    assert wh.reload(facts, "fact_orders", "etl_run_date", dates) == 4
+    corrected = facts.where("order_id in ('O1', 'O4')")
+    for _ in range(2):
+        wh.reload(corrected, "fact_orders", "etl_run_date", dates)
+    assert sorted(r.order_id for r in wh.read("fact_orders").collect()) == ["O1", "O4"]
+    assert wh.reload(facts.limit(0), "fact_orders", "etl_run_date", dates[:1]) == 0
+    assert [r.order_id for r in wh.read("fact_orders").collect()] == ["O4"]
+
+
+@pytest.mark.parametrize("stopped_at", ["staging", "DELETE", "INSERT", "DROP"])
+def test_sql_reload_survives_a_stop(spark, monkeypatch, stopped_at):
+    wh = JdbcWarehouse(spark, f"jdbc:derby:memory:wh_{uuid.uuid4().hex};create=true", DERBY)
+    facts = spark.createDataFrame([("O1", "2024-01-15"), ("O2", "2024-01-16")], "order_id string, etl_run_date string")
+    wh.reload(facts, "fact_orders", "etl_run_date", ["2024-01-15", "2024-01-16"])
+    new, run = facts.withColumn("order_id", F.concat("order_id", F.lit("b"))), wh.database.run
+    rows = new.withColumn("order_id", F.expr("if(order_id = 'O2b', raise_error('stop'), order_id)")) if stopped_at == "staging" else new
+
+    def stops(statements):
+        at = next((i for i, (sql, _) in enumerate(statements) if sql.startswith(stopped_at)), None)
+        # A statement that fails ends the transaction there.
+        run(statements if at is None else [*statements[:at], ("SELECT * FROM nowhere", [])])
+
+    with monkeypatch.context() as m:
+        m.setattr(wh.database, "run", stops)
+        with pytest.raises(Exception):
+            wh.reload(rows, "fact_orders", "etl_run_date", ["2024-01-15", "2024-01-16"])
+    left = sorted(r.order_id for r in wh.read("fact_orders").collect())
+    assert left == (["O1b", "O2b"] if stopped_at == "DROP" else ["O1", "O2"])
+    wh.reload(new, "fact_orders", "etl_run_date", ["2024-01-15", "2024-01-16"])
+    assert sorted(r.order_id for r in wh.read("fact_orders").collect()) == ["O1b", "O2b"]
+
+
+def test_archive_tables_are_written_once(spark, tmp_path):
+    wh = JdbcWarehouse(spark, f"jdbc:derby:memory:wh_{uuid.uuid4().hex};create=true", DERBY)
+    rows = [("O1", 5.0, 2024, 3), ("O2", 7.0, 2024, 3), ("O3", 1.0, None, None)]
+    facts = spark.createDataFrame(rows, "order_id string, amount double, order_year int, order_month int")
+    write_parquet(facts, str(tmp_path / "facts"), archive.MONTHS)
+    assert archive.archive_months(spark, str(tmp_path / "facts"), wh) == {"fact_orders_undated": False, "fact_orders_2024_03": False}
+    write_parquet(facts.where("order_id <> 'O1'").withColumn("amount", F.lit(99.0)), str(tmp_path / "facts"), archive.MONTHS)
+    report = archive.archive_report(spark, wh, archive.archive_months(spark, str(tmp_path / "facts"), wh))
+    assert {tuple(r) for r in report.collect()} == {("fact_orders_undated", 1, 1.0, True), ("fact_orders_2024_03", 2, 12.0, True)}
 
 
 def test_snapshot_table_commits_whole_versions(spark, tmp_path):

@@ -37,6 +37,10 @@ CASES = {
     "inactive_customers": (jobs.inactive_customers, R.INACTIVE_CUSTOMERS_SQL),
     "basic_customer_dim": (jobs.basic_customer_dim, R.BASIC_CUSTOMER_DIM_SQL),
     "amount_outliers": (jobs.amount_outliers, R.AMOUNT_OUTLIERS_SQL),
+    "customer_history": (jobs.customer_history, R.CUSTOMER_HISTORY_SQL),
+    "revenue_by_segment_at_order": (jobs.revenue_by_segment_at_order, R.REVENUE_BY_SEGMENT_AT_ORDER_SQL),
+    "revenue_restatement": (jobs.revenue_restatement, R.REVENUE_RESTATEMENT_SQL),
+    "products_bought_together": (jobs.products_bought_together, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "api_request_outcomes": (jobs.api_request_outcomes, R.API_REQUEST_OUTCOMES_SQL),
     "api_bad_bodies": (jobs.api_bad_bodies, R.API_BAD_BODIES_SQL),
 }

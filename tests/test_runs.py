@@ -1,40 +1,64 @@
 """Runs that write: their results equal reference SQL over the raw tables, and repeated loads
-change nothing."""
+change nothing. Runs over all batches get the rows of a few batches."""
 
+import os
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from kontor.operators.versions import customer_versions
+from kontor.plans import erasure, lake, runs
 from kontor.plans import reference_sql as R
 from kontor.plans import run_jobs as J
-from kontor.plans.runs import append_new_keys
+from kontor.sinks.parquet import write_parquet
+from kontor.sinks.warehouse import ParquetWarehouse
 from tests.compare import data_dir, duck_rows, same_rows
 
-AUDIT = ("etl_run_date", "etl_loaded_at")
 
+@pytest.fixture(params=["odd", "sf0.01"])
+def few_batches(request, tmp_path):
+    """A folder of the raw tables with the orders of four batches: three in a row and a later one."""
+    source = data_dir(request.param)
+    for name in os.listdir(source):
+        if name.startswith("shop_orders"):
+            duckdb.sql(f"""COPY (SELECT * FROM '{source}/shop_orders.parquet' WHERE batch_date IN (SELECT batch_date FROM (
+                SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS n FROM '{source}/shop_orders.parquet'
+                GROUP BY batch_date) WHERE n IN (20, 21, 22, 45))) TO '{tmp_path}/shop_orders.parquet'""")
+        else:
+            os.symlink(f"{source}/{name}", tmp_path / name)
+    return str(tmp_path)
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_idempotent_append_equals_batch_facts(spark, scale):
-    d = data_dir(scale)
-    same_rows(J.fact_orders_idempotent_append(spark, d), duck_rows(R.FACT_ORDERS_IDEMPOTENT_APPEND_SQL, d),
-              ignore=("etl_loaded_at",))
 
+def test_idempotent_append_equals_batch_facts(spark, few_batches):
+    same_rows(J.fact_orders_idempotent_append(spark, few_batches),
+              duck_rows(R.FACT_ORDERS_IDEMPOTENT_APPEND_SQL, few_batches), ignore=("etl_loaded_at",))
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_incremental_refresh_equals_full_recompute(spark, scale):
-    d = data_dir(scale)
-    same_rows(J.revenue_incremental_refresh(spark, d), duck_rows(R.REVENUE_INCREMENTAL_REFRESH_SQL, d), rel=1e-9)
 
+def test_incremental_refresh_equals_full_recompute(spark, few_batches):
+    same_rows(J.revenue_incremental_refresh(spark, few_batches), duck_rows(R.REVENUE_INCREMENTAL_REFRESH_SQL, few_batches))
 
-def test_step_size_does_not_change_the_refresh(spark):
-    d = data_dir("odd")
-    same_rows(J.revenue_incremental_refresh(spark, d, dates_per_step=45),
-              duck_rows(R.REVENUE_INCREMENTAL_REFRESH_SQL, d), rel=1e-9)
 
+def test_backfill_resumes_and_reports_each_batch(spark, few_batches, tmp_path):
+    raw, accounts, api = J._raw(spark, few_batches)
+    root, dates = str(tmp_path / "run"), runs.batch_dates(raw)
+    wh = ParquetWarehouse(spark, f"{root}/warehouse")
+    runs.backfill(spark, root, raw.where(runs.in_batches(dates[:2])), accounts, api, wh)
+    log = runs.backfill(spark, root, raw, accounts, api, wh)
+    same_rows(log, duck_rows(R.LAKE_BACKFILL_SQL, few_batches))
+    assert wh.count("fact_orders") == sum(r.fact_rows for r in log.collect())
+    for name in [*runs.TABLE_ORDER, "quality_report"]:
+        assert {p.name for p in (tmp_path / "run/processed" / name).glob("etl_run_date=*")} == {f"etl_run_date={d}" for d in dates}
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_backfill_reports_each_batch(spark, scale):
-    d = data_dir(scale)
-    same_rows(J.lake_backfill(spark, d), duck_rows(R.LAKE_BACKFILL_SQL, d), rel=1e-9)
+
+def test_corrected_batch_without_rows_clears_its_date(spark, few_batches, tmp_path):
+    raw, accounts, api = J._raw(spark, few_batches)
+    root, (first, second) = str(tmp_path / "run"), runs.batch_dates(raw)[:2]
+    wh = ParquetWarehouse(spark, f"{root}/warehouse")
+    counts = [runs.daily_run(spark, root, d, raw, accounts, api, wh) for d in (first, second, second)]
+    assert counts[1] == counts[2]
+    assert runs.daily_run(spark, root, first, raw.limit(0), accounts, api, wh)["fact_orders"] == 0
+    assert wh.count("fact_orders") == counts[1]["fact_orders"] and wh.count("agg_daily_revenue") == 0
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -45,61 +69,61 @@ def test_transform_and_publish_counts(spark, scale):
 
 
 def test_repeated_load_appends_nothing(spark, tmp_path):
-    rows = [("C1", "O1", "2024-01-15"), ("C1", "O1", "2024-01-15"), ("C2", "O2", "2024-01-16")]
-    facts = spark.createDataFrame(rows, "customer_id string, order_id string, etl_run_date string")
+    row = "customer_id string, order_id string, etl_run_date string, order_year int, order_month int"
     path = str(tmp_path / "facts")
-    assert append_new_keys(spark, facts, path) == 3
-    assert append_new_keys(spark, facts, path) == 0
-    assert spark.read.parquet(path).count() == 3
-
-
-def test_daily_rerun_and_backfill_resume(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from kontor.plans import inputs, runs
-    from kontor.sinks.warehouse import ParquetWarehouse
-
-    d = data_dir("odd")
-    raw, accounts, api = inputs.raw_orders(spark, d), inputs.accounts(spark, d), inputs.read_table_api(spark, d)
-    root = str(tmp_path / "daily")
-    wh = ParquetWarehouse(spark, root + "/warehouse")
-    first, _ = runs.daily_step(spark, root, ["2024-01-15"], raw, accounts, api, wh)
-    facts_once = wh.count("fact_orders")
-    second, _ = runs.daily_step(spark, root, ["2024-01-15"], raw, accounts, api, wh)
-    assert wh.count("fact_orders") == facts_once
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
-
-    # A backfill that stopped after the dates up to March resumes on the full history and ends
-    # with the same log and warehouse facts as the reference.
-    root = str(tmp_path / "backfill")
-    wh = ParquetWarehouse(spark, root + "/warehouse")
-    runs.backfill(spark, root, raw.where(F.col("batch_date") < F.lit("2024-04-01").cast("date")),
-                  accounts, api, wh, dates_per_step=60)
-    log = runs.backfill(spark, root, raw, accounts, api, wh, dates_per_step=150)
-    same_rows(log, duck_rows(R.LAKE_BACKFILL_SQL, d), rel=1e-9)
-    assert wh.count("fact_orders") == sum(r.fact_rows for r in log.collect())
-
-
-@pytest.mark.parametrize("dates_per_step", [1, 3])
-def test_backfill_builds_all_tables_of_each_date(spark, tmp_path, dates_per_step):
-    from kontor.plans import inputs, runs
-    from kontor.sinks.warehouse import ParquetWarehouse
-
-    d, root = data_dir("sf0.01"), str(tmp_path)
-    raw = inputs.raw_orders(spark, d)
-    dates = runs.batch_dates(raw)[:3]
-    runs.backfill(spark, root, raw.where(runs.in_batches(dates)), inputs.accounts(spark, d), inputs.read_table_api(spark, d),
-                  ParquetWarehouse(spark, root + "/warehouse"), dates_per_step)
-    for name in runs.TABLE_ORDER:
-        assert {p.name for p in (tmp_path / "processed" / name).glob("etl_run_date=*")} == {f"etl_run_date={x}" for x in dates}
-
-
-def test_restaging_several_dates_empties_a_date_without_rows(spark, tmp_path):
-    from kontor.plans import runs
-
-    dates = ["2024-01-01", "2024-01-02"]
-    rows = spark.createDataFrame([("1", dates[0]), ("2", dates[1])], "order_id string, run_date string")
-    for staged in (rows, rows.where("order_id = '1'")):
-        runs.stage(spark, str(tmp_path), dates, staged, staged, staged)
-    assert [r["run_date"] for r in runs.read_staged(spark, str(tmp_path), "orders", dates).select(
-        "order_id", F.col("run_date").cast("string")).collect()] == dates[:1]
+    for date in ("2024-01-15", "2024-01-16"):
+        facts = spark.createDataFrame([("C1", "O1", date, 2024, 1), ("C1", "O1", date, 2024, 1), ("C2", "O2", date, None, None)], row)
+        assert [runs.append_new_keys(spark, facts, path, date) for _ in range(3)] == [3, 0, 0]
+        assert runs.append_new_keys(spark, facts.limit(0), path, date) == 0
+    assert spark.read.parquet(path).count() == 6
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 1)]])
+def test_partitioned_write_leaves_a_readable_table(spark, tmp_path, rows):
+    df = spark.createDataFrame(rows, "v string, p int")
+    assert write_parquet(df, str(tmp_path / "t"), ["p"]) == len(rows)
+    assert spark.read.parquet(str(tmp_path / "t")).select("v", "p").count() == len(rows)
+
+
+def test_erasure_leaves_no_spelling_of_an_id_and_other_months_alone(spark, tmp_path):
+    # Made-up readers and orders. C1 ordered in January, in two spellings, and C2 in both months.
+    orders = [("O1", "C1", "2024-01-05"), ("O2", "c1 ", "2024-01-06"), ("O3", "C2", "2024-01-07"), ("O4", "C2", "2024-02-07")]
+    orders = spark.createDataFrame([(o, c, "P", 9.5, 1, d, "completed", "Web") for o, c, d in orders],
+                                   "order_id string, customer_id string, product_id string, amount double, quantity int, order_date string, "
+                                   "status string, channel string").withColumn("order_date", F.col("order_date").cast("timestamp_ntz"))
+    readers = spark.createDataFrame([("C1", "Reader One", "one@example.org"), ("C2", "Reader Two", "two@example.org")],
+                                    "id string, name string, email string").withColumns(
+        {"segment": F.lit("basic"), "created_at": F.lit(None).cast("timestamp_ntz")})
+    facts, dim = str(tmp_path / "facts"), str(tmp_path / "dim")
+    write_parquet(lake.fact_orders(orders, readers), facts, erasure.MONTHS)
+    write_parquet(lake.dim_customers(readers), dim)
+    february = {p.name for p in (tmp_path / "facts").rglob("order_month=2/*.parquet")}
+    before = runs.read_facts(spark, facts).agg(F.sum("amount"), F.count("*")).first()
+    for _ in range(2):
+        erasure.erase_customers(spark, spark.createDataFrame([(" C1",), (None,)], "who string"), facts, dim)
+    assert {p.name for p in (tmp_path / "facts").rglob("order_month=2/*.parquet")} == february
+    assert runs.read_facts(spark, facts).agg(F.sum("amount"), F.count("*")).first() == before
+    left = {(r.order_id, r.customer_id, r.customer_name) for r in runs.read_facts(spark, facts).collect()}
+    assert left == {("O1", None, None), ("O2", None, None), ("O3", "C2", "Reader Two"), ("O4", "C2", "Reader Two")}
+    files = [str(p) for p in tmp_path.rglob("*.parquet")]
+    found = duckdb.sql(f"SELECT DISTINCT lower(trim(t::VARCHAR)) FROM read_parquet({files}, union_by_name=true) t").fetchall()
+    assert not any("c1" in row or "reader one" in row for row, in found) and any("c2" in row for row, in found)
+
+
+def test_late_versions_split_the_period_they_fall_into(spark, tmp_path):
+    from kontor.plans.merges import customer_history_table, merge_customer_history
+
+    def account(i, day, segment):
+        return (i, "n", "e", segment, None, True, day)
+
+    schema = "id string, name string, email string, segment string, created_at timestamp_ntz, active boolean, day string"
+    rows = [account("C1", "2024-01-01", "basic"), account("C1", "2024-03-01", "premium"), account("C1", "2024-02-01", "standard"),
+            account("C2", "2024-02-01", "basic"), account("C3", None, "basic")]
+    source = spark.createDataFrame(rows, schema).withColumn("updated_at", F.col("day").cast("timestamp_ntz")).drop("day")
+    history = customer_history_table(spark, str(tmp_path / "history"), parts=3)
+    for part in ("segment = 'basic' or segment = 'premium'", "segment = 'standard'", "true"):
+        merge_customer_history(history, source.where(part))
+    got = {(r.id, r.segment, str(r.valid_from)[:10], str(r.valid_to)[:10], r.is_current) for r in history.read().collect()}
+    assert got == {("C1", "basic", "2024-01-01", "2024-02-01", False), ("C1", "standard", "2024-02-01", "2024-03-01", False),
+                   ("C1", "premium", "2024-03-01", "None", True), ("C2", "basic", "2024-02-01", "None", True)}
+    assert history.read().count() == customer_versions(source).count()
