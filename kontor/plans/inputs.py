@@ -14,6 +14,7 @@ from kontor.sources.files import conform, read_table
 ORDERS_TABLE = "shop_orders"
 ACCOUNTS_TABLE = "reader_accounts"
 ARTICLES_TABLE = "articles"
+ARCHIVE_TABLE = "archive_articles"
 API_TABLE = "api_responses"
 CSV_LINES_TABLE = "csv_order_lines"
 
@@ -30,6 +31,10 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(read_table(spark, tables_dir, ARTICLES_TABLE), schemas.ARTICLES)
 
 
+def archived_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ARCHIVE_TABLE)
+
+
 def gated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw order rows as the declared columns, through the quality gate."""
     return lake.gate_orders(conform(raw_orders(spark, tables_dir), schemas.ORDERS))

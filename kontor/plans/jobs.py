@@ -223,14 +223,9 @@ def customer_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted categories for the gated articles delivered without one, from a model trained
-    on the articles that have one."""
-    from pyspark.sql import functions as F
-
+    """A predicted category for every archived article, with or without one of its own."""
     from kontor.plans import models
-    articles = inputs.gated_articles(spark, tables_dir)
-    model = models.train_category_model(articles)
-    return models.predict_categories(model, articles.where(F.col("category").isNull()))
+    return models.predicted_categories(inputs.archived_articles(spark, tables_dir))
 
 
 def revenue_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:

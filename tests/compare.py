@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["shop_orders", "reader_accounts", "articles", "api_responses", "csv_order_lines"]
+RAW_TABLES = ["shop_orders", "reader_accounts", "articles", "api_responses", "csv_order_lines", "archive_articles"]
 
 
 def data_dir(scale: str) -> str:

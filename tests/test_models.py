@@ -1,7 +1,9 @@
-"""Models judged on held-out data: the forecast beats a flat mean on the busiest channels, the
-classifier is no worse than always answering the most frequent category, and every customer
-lands in exactly one value segment."""
+"""Models judged on held-out data: the forecast beats a flat mean on the busiest channels, categories
+are predicted without the article's own, and every customer lands in exactly one value segment."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from kontor.plans import inputs, jobs, models
@@ -30,14 +32,22 @@ def test_segments_cover_every_dated_customer_once(spark):
     assert [r["m"] for r in means] == sorted((r["m"] for r in means), reverse=True)
 
 
-def test_classifier_not_worse_than_majority_on_held_out_articles(spark):
-    d = data_dir("sf0.1")
-    arts = inputs.gated_articles(spark, d).where(F.col("category").isNotNull())
-    train, test = models.split_by_key(arts, "article_id")
-    trained = models.train_category_model(train)
-    truth = test.select("article_id", F.lower(F.trim("category")).alias("truth")).dropDuplicates(["article_id"])
-    scored = models.predict_categories(trained, test.dropDuplicates(["article_id"])).join(truth, "article_id")
-    n = scored.count()
-    acc = scored.where(F.col("predicted_category") == F.col("truth")).count() / n
-    majority = truth.groupBy("truth").count().agg(F.max("count")).first()[0] / truth.count()
-    assert acc >= majority - 0.03
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_category_predictions_halve_the_error_of_the_most_frequent_one(spark, scale):
+    rows = jobs.article_category_classifier(spark, data_dir(scale)).collect()
+    filed = [r for r in rows if r["category"] is not None]
+    most = Counter(r["category"] for r in filed).most_common(1)[0][1] / len(filed)
+    assert len({r["article_id"] for r in rows}) == len(rows) == inputs.archived_articles(spark, data_dir(scale)).count()
+    assert {r["predicted_category"] for r in rows} <= {r["category"] for r in filed}
+    assert sum(r["category"] == r["predicted_category"] for r in filed) / len(filed) >= most + (1 - most) / 2
+
+
+def test_own_category_does_not_influence_the_prediction(spark):
+    # Made-up headlines: two desks with words of their own.
+    words = {"sport": ["Tor", "Pokal", "Liga"], "kultur": ["Oper", "Bühne", "Roman"]}
+    rows = [(f"{desk}{i}", f"{w[i % 3]} {w[(i + 1) % 3]}", f"U{desk}", desk) for desk, w in words.items() for i in range(6)]
+    rows += [("new", "Pokal heute", None, None), ("empty", None, None, None)]
+    for own in ("sport", "kultur", None):
+        articles = spark.createDataFrame([*rows, ("x", "Oper Roman", "Ukultur", own)], "article_id string, title string, author_id string, category string")
+        got = {r["article_id"]: r["predicted_category"] for r in models.predicted_categories(articles).collect()}
+        assert got["x"] == "kultur" and got["new"] == "sport" and got["empty"] in words
