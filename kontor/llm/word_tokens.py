@@ -2,7 +2,8 @@
 
 A byte-level tokenizer never merges across the boundary between a visible character and a space,
 so the ids of a text are those of its space-separated words in a row. Words repeat far more than
-texts do: each task keeps the ids of recent words and asks the tokenizer only for new ones.
+texts do: each task keeps the ids of recent words, asks the tokenizer only for new ones and puts whole
+batches of texts together from them.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.session import ship_package
 
-#: Words whose ids a task keeps; beyond that it starts afresh. A word takes about 200 bytes.
-MAX_WORDS = 1_000_000
-#: Characters of text whose new words are encoded together.
-STEP_CHARS = 1_000_000
+#: Words whose ids a task keeps; beyond that it starts afresh. A word takes about 30 bytes.
+MAX_WORDS = 2_000_000
+#: Bytes of text encoded together.
+STEP_BYTES = 16_000_000
+#: Marks that are tokens apart from the letters before them.
+MARKS = ".,;:!?"
 
 
 class WordTokenizer:
@@ -36,52 +40,82 @@ class WordTokenizer:
         vocab = self._tokenizer.get_vocab()
         self._starts_word = np.zeros(max(vocab.values()) + 1, bool)
         self._starts_word[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
-        self._words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers, without special tokens."""
-        out: list[bytes] = []
-        step: list[str] = []
-        chars = 0
-        for text in texts:
-            step.append(text)
-            chars += len(text)
-            if chars >= STEP_CHARS:
-                out += self._encode_step(step)
-                step, chars = [], 0
-        return out + self._encode_step(step)
-
-    def _encode_step(self, texts: list[str]) -> list[bytes]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text as little-endian unsigned 32-bit integers, without special tokens. NULL
+        counts as an empty text."""
+        texts = pc.fill_null(texts, "")
+        step = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // STEP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
+                                or [pa.array([], pa.binary())])
+
+    def _encode_step(self, texts: pa.Array) -> pa.Array:
+        # White space before a space belongs to the same token or to its lookahead. Texts that have
+        # some are encoded whole.
+        uneven = pc.match_substring_regex(texts, r"[\s\v\x1c-\x1f\x{85}\p{Z}] ").to_numpy(zero_copy_only=False) \
+            | pc.ends_with(texts, " ").to_numpy(zero_copy_only=False)
+        split = pc.split_pattern(pc.if_else(pa.array(uneven), "", texts), " ")
+        starts = split.offsets.to_numpy()
+        words, first = split.values, starts[:-1]
+        # First words have no space before them.
+        begins = words.take(pa.array(first)).to_pylist()
+        for i in np.flatnonzero(uneven).tolist():
+            begins[i] = texts[i].as_py()
         if len(self._words) > MAX_WORDS:
-            self._words.clear()
-        split = [text.split(" ") for text in texts]
-        new: set[str] = set()
-        uneven: set[int] = set()
-        for i, words in enumerate(split):
-            unseen = set(words[1:]).difference(self._words)
-            # White space before a space belongs to the same token or to its lookahead.
-            if any(not w or w[-1].isspace() for w in unseen) or words[0][-1:].isspace():
-                uneven.add(i)
-            else:
-                new |= unseen
-        self._learn(new)
-        firsts = self._plain([texts[i] if i in uneven else words[0] for i, words in enumerate(split)])
-        ids = self._words.__getitem__
-        return [first if i in uneven else first + b"".join(map(ids, words[1:]))
-                for i, (first, words) in enumerate(zip(firsts, split))]
-
-    def _learn(self, words: set[str]) -> None:
-        """Find the ids of new words, each with a space before it."""
-        order = list(words)
-        for at in range(0, len(order), 1000):
-            some = order[at:at + 1000]
+            self._forget()
+        coded = words.dictionary_encode()
+        number, different = coded.indices.to_numpy(), coded.dictionary
+        known = pc.index_in(different, self._words)
+        later = np.ones(len(words), bool)
+        later[first] = False
+        used = np.zeros(len(different), bool)
+        used[number[later]] = True
+        new = different.filter(pc.and_(known.is_null(), pa.array(used)))
+        if len(new):
+            self._learn(new.to_pylist())
+            known = pc.index_in(different, self._words)
+        number = pc.fill_null(known, 0).to_numpy(zero_copy_only=False).astype(np.int64)[number]
+        number[first] = len(self._words) + np.arange(len(texts))
+        found = pa.concat_arrays([self._ids, pa.array(self._plain(begins), pa.binary())]).take(pa.array(number))
+        ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1][starts]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words, each with a space before it. A word followed by marks has the ids
+        of the word and those of the marks."""
+        stems = [w.rstrip(MARKS) for w in words]
+        stems = [stem if stem.isalpha() else w for stem, w in zip(stems, words)]
+        different = pa.array(stems, pa.string()).unique()
+        at = pc.index_in(different, self._words)
+        old, unknown = different.filter(at.is_valid()).to_pylist(), different.filter(at.is_null()).to_pylist()
+        ids = dict(zip(old, self._ids.take(at.drop_null()).to_pylist()))
+        ids.update(zip(unknown, self._spaced(unknown)))
+        after = {w[len(stem):] for w, stem in zip(words, stems)}
+        after = dict(zip(after, self._plain(list(after))))
+        ids.update([(w, ids[stem] + after[w[len(stem):]]) for w, stem in zip(words, stems) if len(w) > len(stem)])
+        for word in old:
+            del ids[word]
+        self._words = pa.concat_arrays([self._words, pa.array(ids.keys(), pa.string())])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids.values(), pa.binary())])
+
+    def _spaced(self, words: list[str]) -> list[bytes]:
+        """Ids of words, each with a space before it."""
+        out: list[bytes] = []
+        for at in range(0, len(words), 1000):
+            some = words[at:at + 1000]
             data = self._plain([" " + " ".join(some)])[0]
             starts = np.flatnonzero(self._starts_word[np.frombuffer(data, "<u4")])
             if len(starts) == len(some):
                 cuts = [*(starts * 4).tolist(), len(data)]
-                self._words.update((w, data[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
+                out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
             else:
-                self._words.update(zip(some, self._plain([" " + w for w in some])))
+                out += self._plain([" " + w for w in some])
+        return out
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -104,7 +138,7 @@ def encode_words(spark: SparkSession, text: Column, tokenizer_file: str) -> Colu
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_tokenizer(file.value).encode([t or "" for t in texts.to_pylist()]), pa.binary())
+        return _tokenizer(file.value).encode(texts)
 
     return encode(text)
 
