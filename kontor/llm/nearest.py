@@ -137,7 +137,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("v") == most["size"])
-    sample = rows.orderBy(F.xxhash64("row")).limit(SAMPLE_ROWS).select("v").toPandas()["v"]
+    # Only hashes meet in one task to find the last one chosen.
+    order = F.xxhash64("row")
+    last = rows.select(order.alias("order")).orderBy("order").limit(SAMPLE_ROWS).agg(F.max("order")).first()[0]
+    sample = rows.where(order <= last).orderBy(order).select("v").toPandas()["v"]
     lists = fit_lists(np.stack(sample.to_list()), most["top"], min(MOST_LISTS, int(most["n"] ** 0.5) + 1))
     shared = spark.sparkContext.broadcast(lists)
 
@@ -181,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
                          F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part"))
 
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        asked, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(candidates) and len(queries):
             # Equal vectors are compared once, so they stay or go together. Of each, the smallest
             # k + 1 keys are enough: one may be the query's own.
@@ -189,22 +192,31 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
             candidates = candidates[candidates.groupby("v", sort=False).cumcount() <= k]
             copy_of, distinct = pd.factorize(candidates["v"])
             x, q = _matrix(distinct), _matrix(queries["v"])
-            ids, own = candidates["id"].to_numpy(), candidates["row"].to_numpy()
+            # Candidates by vector: those of vector i follow each other from first[i].
+            by_vector = np.argsort(copy_of, kind="stable")
+            copies = np.bincount(copy_of, minlength=len(x))
+            first = np.cumsum(copies) - copies
+            ids, own = candidates["id"].to_numpy()[by_vector], candidates["row"].to_numpy()[by_vector]
+            rows = queries["row"].to_numpy()
             exact = x.astype(np.float64)
             rotated = shared.value.lifted(x)
             for at in range(0, len(q), 256):
                 some = q[at:at + 256]
                 for i, left in enumerate(scan(shared.value.asked(some), rotated, k + 1), at):
                     # Summed row by row: a matrix product may round equal vectors differently.
-                    score = np.full(len(x), np.nan)
-                    score[left] = (exact[left] * q[i].astype(np.float64)).sum(1)
-                    scores = score[copy_of]
-                    left = np.flatnonzero(~np.isnan(scores) & (own != queries["row"].iat[i]))
-                    scores = scores[left]
-                    best = np.lexsort((ids[left], -scores))[:k]
-                    out.append(pd.DataFrame({"query_row": queries["row"].iat[i], "query_id": queries["id"].iat[i],
-                                             "vec_id": ids[left][best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["query_row", "query_id", "vec_id", "score"])
+                    score = (exact[left] * q[i].astype(np.float64)).sum(1)
+                    size = copies[left]
+                    place = np.repeat(first[left] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    score = np.repeat(score, size)
+                    other = own[place] != rows[i]
+                    place, score = place[other], score[other]
+                    best = np.lexsort((ids[place], -score))[:k]
+                    asked.append(np.full(len(best), i))
+                    found.append(ids[place[best]])
+                    scores.append(score[best])
+        asked = np.concatenate(asked)
+        return pd.DataFrame({"query_row": queries["row"].to_numpy()[asked], "query_id": queries["id"].to_numpy()[asked],
+                             "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
     keys = ["list", "chunk", "part"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, result)
