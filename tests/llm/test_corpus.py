@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -102,6 +103,21 @@ def test_fixed_patterns_match_plain_ones(spark):
     assert [r["t"] for r in shown.collect()][-1] == "[EMAIL]"
 
 
+def test_long_tables_of_figures_take_time_in_proportion(spark):
+    # Made-up addresses; overlapping and touching spans are redacted as one after the other would be.
+    found = [(f"u{i}@ex.org", "[EMAIL]") if i % 3 == 0 else (f"10.0.{i % 256}.{i % 250}", "[IP]") for i in range(30_000)]
+    rows = spark.createDataFrame([(" and ".join(v for v, _ in found),)], "text string")
+    began = time.monotonic()
+    r = private_data.with_private_data(rows, private_data.CandidateModel([], [], [])).select(
+        F.size("spans").alias("n"), private_data.redacted(F.col("text"), F.col("spans")).alias("shown")).first()
+    assert r["n"] == len(found) and r["shown"] == " and ".join(label for _, label in found)
+    assert time.monotonic() - began < 60
+    text, spans = "abcdefghij" * 1000, [(0, 2, 5), (1, 3, 4), (2, 4, 7), (3, 7, 9), (0, 4090, 4100), (1, 4099, 8200), (2, 9998, 10000)]
+    row = spark.createDataFrame([(text, spans)], "text string, spans array<struct<kind:int,start:int,end:int>>")
+    shown = row.select(private_data.redacted(F.col("text"), F.col("spans"))).first()[0]
+    assert shown == text[:2] + "[EMAIL][PHONE]" + text[9:4090] + "[EMAIL]" + text[8200:9998] + "[CARD]"
+
+
 def test_respelled_data_is_added_in_held_out_texts(spark):
     # All names, addresses and numbers are made up for the test.
     rng = np.random.default_rng(12)
