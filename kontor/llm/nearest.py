@@ -25,9 +25,10 @@ from kontor.session import ship_package
 
 #: Vectors that the centroids are fitted on, at most.
 SAMPLE_ROWS = 20_000
-MOST_LISTS = 4096
+#: Vectors of a list while there are fewer lists than the most.
+ROWS_PER_LIST, MOST_LISTS = 1000, 4096
 #: Share of the lists that a query visits.
-PROBED = 0.6
+PROBED = 0.7
 #: Rows of a list that are searched by one task at a time, and queries searched with them.
 LIST_ROWS, QUERY_ROWS = 8192, 2048
 BLOCK_DIMENSIONS = 16
@@ -141,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     order = F.xxhash64("row")
     last = rows.select(order.alias("order")).orderBy("order").limit(SAMPLE_ROWS).agg(F.max("order")).first()[0]
     sample = rows.where(order <= last).orderBy(order).select("v").toPandas()["v"]
-    lists = fit_lists(np.stack(sample.to_list()), most["top"], min(MOST_LISTS, int(most["n"] ** 0.5) + 1))
+    lists = fit_lists(np.stack(sample.to_list()), most["top"], min(MOST_LISTS, most["n"] // ROWS_PER_LIST + 1))
     shared = spark.sparkContext.broadcast(lists)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

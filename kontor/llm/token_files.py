@@ -13,7 +13,7 @@ table indexed by the next bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.llm import tables
-from kontor.llm.word_tokens import default_tokenizer_file, encode_words
+from kontor.llm.word_tokens import default_tokenizer_file, word_encoder
 from kontor.session import run_folder, ship_package
 
 LONGEST_CODE = 16
@@ -123,7 +123,7 @@ def _joined(ids: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(ids.to_pylist()), "<u4")
 
 
-def _stage(docs: DataFrame, key: str, ids: Column) -> DataFrame:
+def _stage(docs: DataFrame, key: str, ids: Column, encode: Callable[[pa.Array], pa.Array] | None) -> DataFrame:
     """Documents in key order with their place: ``shard`` (ascending with the key) and ``start``
     (ids before it in the shard)."""
     ordered = docs.repartitionByRange(F.col(key)).sortWithinPartitions(key).select(F.col(key).alias("key"), ids.alias("ids"))
@@ -131,12 +131,13 @@ def _stage(docs: DataFrame, key: str, ids: Column) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            lengths = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // 4
+            ids = encode(batch["ids"]) if encode else batch["ids"]
+            lengths = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             starts = before + np.cumsum(lengths) - lengths
             before += int(lengths.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.array(np.full(len(lengths), shard, np.int64)), pa.array(starts),
-                 pa.array(lengths), batch["ids"]], ["key", "shard", "start", "length", "ids"])
+                 pa.array(lengths), ids], ["key", "shard", "start", "length", "ids"])
 
     kind = ordered.schema["key"].dataType
     schema = T.StructType([T.StructField("key", kind), *T._parse_datatype_string(
@@ -162,15 +163,17 @@ def _counts(staged: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_token_files(docs: DataFrame, path: str, key: str, ids: Column) -> None:
+def write_token_files(docs: DataFrame, path: str, key: str, ids: Column,
+                      encode: Callable[[pa.Array], pa.Array] | None = None) -> None:
     """Write the ids of all documents in ascending order of ``key`` as token files at ``path``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. Equal keys stay separate documents, in any
+    ``ids`` holds little-endian unsigned 32-bit integers, or whatever ``encode`` turns into such. The
+    tasks that place the documents call it, so none needs a second Python process. Equal keys stay separate documents, in any
     order; a NULL key comes first. Documents without ids are kept.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    staged = _stage(docs, key, ids)
+    staged = _stage(docs, key, ids, encode)
     lengths = code_lengths(_counts(staged))
     coded = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(coded.tolist(), lengths[coded].tolist())), "id long, length int") \
@@ -240,9 +243,9 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_file: s
     Returns ``doc_id, start, n_tokens, ids_crc32`` as the files have them.
     """
     docs = tables.read(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = F.concat(encode_words(spark, F.col("text"), tokenizer_file or default_tokenizer_file()),
-                   F.lit(END_ID.to_bytes(4, "little")))
+    encode, end = word_encoder(spark, tokenizer_file or default_tokenizer_file()), END_ID.to_bytes(4, "little")
     path = run_folder(spark, "token-files")
-    write_token_files(docs, path, "doc_id", ids)
+    write_token_files(docs, path, "doc_id", F.col("text"),
+                      lambda texts: pc.binary_join_element_wise(encode(texts), end, b""))
     return read_token_files(spark, path).select(
         F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

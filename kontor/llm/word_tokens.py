@@ -9,6 +9,7 @@ batches of texts together from them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from kontor.session import ship_package
 #: Words whose ids a task keeps; beyond that it starts afresh. A word takes about 30 bytes.
 MAX_WORDS = 2_000_000
 #: Bytes of text encoded together.
-STEP_BYTES = 16_000_000
+STEP_BYTES = 8_000_000
 #: Marks that are tokens apart from the letters before them.
 MARKS = ".,;:!?"
 
@@ -127,18 +128,25 @@ def _tokenizer(tokenizer_file: bytes) -> WordTokenizer:
     return WordTokenizer(tokenizer_file)
 
 
-def encode_words(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """Token ids of ``text`` as one binary value of little-endian unsigned 32-bit integers.
+def word_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
+    """A function for use within tasks that gives the token ids of texts, each as one binary value of
+    little-endian unsigned 32-bit integers.
 
     NULL counts as an empty text, which has no ids. The driver reads the tokenizer file, whose
     size does not depend on the corpus, and broadcasts it.
     """
     ship_package(spark)
     file = spark.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    return lambda texts: _tokenizer(file.value).encode(texts)
+
+
+def encode_words(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """Token ids of ``text`` as :func:`word_encoder` gives them."""
+    encoder = word_encoder(spark, tokenizer_file)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return _tokenizer(file.value).encode(texts)
+        return encoder(texts)
 
     return encode(text)
 
