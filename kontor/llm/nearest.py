@@ -25,8 +25,8 @@ from kontor.session import ship_package
 
 #: Vectors that the centroids are fitted on, at most.
 SAMPLE_ROWS = 20_000
-#: Vectors of a list while there are fewer lists than the most.
-ROWS_PER_LIST, MOST_LISTS = 1000, 4096
+#: Each list that a query visits gives it up to k candidates, so a few large lists do.
+LISTS = 24
 #: Share of the lists that a query visits.
 PROBED = 0.7
 #: Rows of a list that are searched by one task at a time, and queries searched with them.
@@ -142,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     order = F.xxhash64("row")
     last = rows.select(order.alias("order")).orderBy("order").limit(SAMPLE_ROWS).agg(F.max("order")).first()[0]
     sample = rows.where(order <= last).orderBy(order).select("v").toPandas()["v"]
-    lists = fit_lists(np.stack(sample.to_list()), most["top"], min(MOST_LISTS, most["n"] // ROWS_PER_LIST + 1))
+    lists = fit_lists(np.stack(sample.to_list()), most["top"], min(LISTS, int(most["n"] ** 0.5) + 1))
     shared = spark.sparkContext.broadcast(lists)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
 
     indexed = tables.saved(rows.select("id", "row", "asks", "v").mapInArrow(
         assign, "id long, row long, asks boolean, list long, v binary"), "vector-lists")
-    # One row per list comes to the driver, and there are at most MOST_LISTS.
+    # One row per list comes to the driver, and there are at most LISTS.
     filled = np.zeros(len(lists.centroids), np.int64)
     for r in indexed.groupBy("list").count().collect():
         filled[r["list"]] = r["count"]

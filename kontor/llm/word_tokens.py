@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kontor.session import ship_package
 
 #: Words whose ids a task keeps; beyond that it starts afresh. A word takes about 30 bytes.
-MAX_WORDS = 2_000_000
+MAX_WORDS = 700_000
 #: Bytes of text encoded together.
 STEP_BYTES = 8_000_000
 #: Marks that are tokens apart from the letters before them.
@@ -52,8 +52,11 @@ class WordTokenizer:
         texts = pc.fill_null(texts, "")
         step = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // STEP_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
-                                or [pa.array([], pa.binary())])
+        found = pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
+                                 or [pa.array([], pa.binary())])
+        # Python processes live on between tasks, several to an executor.
+        pa.default_memory_pool().release_unused()
+        return found
 
     def _encode_step(self, texts: pa.Array) -> pa.Array:
         # White space before a space belongs to the same token or to its lookahead. Texts that have
