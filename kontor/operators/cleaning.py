@@ -28,17 +28,6 @@ def min_filled(n_columns: int, share: float = 0.6) -> int:
     return int(share * n_columns)
 
 
-def filled_count(columns: Sequence[str]) -> Column:
-    """Number of non-NULL values among ``columns`` (NaN counts as missing, as in pandas)."""
-    terms = []
-    for c in columns:
-        terms.append(F.when(_q(c).isNull(), 0).otherwise(1))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def drop_sparse_rows(df: DataFrame, share: float = 0.6, nan_is_missing: bool = True) -> DataFrame:
     """Keep rows with at least ``int(share * n_columns)`` filled values.
 

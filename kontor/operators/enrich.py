@@ -44,9 +44,3 @@ def enrich_all_columns(orders: DataFrame, customers: DataFrame, key: str = "cust
                              *[F.col(c).alias(a) for c, a in renamed.items()])
     joined = orders.join(right, orders[key].eqNullSafe(right[right_key]), "left")
     return joined.select(*[orders[c] for c in orders.columns], *[right[a] for a in renamed.values()])
-
-
-def check_unique_key(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Keys held by more than one row, with their row count (empty when the key is unique)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

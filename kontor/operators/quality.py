@@ -37,13 +37,3 @@ def quality_report(df: DataFrame, table_name: str, required: Sequence[str]) -> D
                     for i, (n, v) in enumerate(checks)])
     return (totals.select(F.inline(arr))
             .select(F.lit(table_name).alias("table_name"), "check_name", "row_count"))
-
-
-def row_count_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """One ``(tabelle, zeilen)`` row per named table: its row count."""
-    parts = [df.agg(F.count(F.lit(1)).alias("zeilen")).select(F.lit(name).alias("tabelle"), "zeilen")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kontor.functions.columns import coerce_timestamp
 from kontor.operators.graph import connected_components, link_components
 from kontor.plans import basic, lake, models, runs
+from kontor.plans.erasure import MONTHS
 from kontor.plans.merges import OrderStateTables
+from kontor.sinks.parquet import replace_values
 from kontor.sinks.warehouse import ParquetWarehouse
 
 
@@ -36,14 +38,12 @@ def test_a_merge_stopped_between_its_commits_is_completed_by_a_rerun(spark, tmp_
 
 
 def test_restaging_an_empty_extract_replaces_the_date(spark, tmp_path):
-    def extract(name, rows):
-        return spark.createDataFrame(rows, runs.STAGED_SCHEMAS[name])
-
-    order = tuple("2024-01-05" if f == "run_date" else None for f in runs.STAGED_SCHEMAS["orders"].fieldNames())
-    for rows in ([order], []):
-        runs.stage(spark, str(tmp_path), ["2024-01-05"], extract("orders", rows), extract("customers", []), extract("articles", []))
-        assert runs.read_staged(spark, str(tmp_path), "orders", ["2024-01-05"]).count() == len(rows)
-    assert spark.read.parquet(str(tmp_path / "articles" / "run_date=2024-01-05")).columns
+    for rows in ([("O1", 5.0)], []):
+        staged = {"orders": spark.createDataFrame(rows, "order_id string, amount double"),
+                  "articles": spark.createDataFrame([], "article_id string")}
+        assert runs.stage(str(tmp_path), "2024-01-05", staged) == {"orders": len(rows), "articles": 0}
+        assert spark.read.parquet(str(tmp_path / "orders" / "run_date=2024-01-05")).count() == len(rows)
+    assert spark.read.parquet(str(tmp_path / "articles" / "run_date=2024-01-05")).columns == ["article_id"]
 
 
 def test_batch_dates_reach_the_scan(spark, tmp_path):
@@ -74,10 +74,10 @@ def test_a_corrected_batch_with_moved_order_dates_replaces_the_first(spark, tmp_
         return spark.createDataFrame(rows, "order_id string, etl_run_date string, order_year int, order_month int")
 
     path = str(tmp_path / "facts")
-    runs._replace_dates(spark, facts(("O1", "2024-03-01", "2024-01-31"), ("O2", "2024-03-02", "2024-03-01")), path,
-                        ["2024-03-01", "2024-03-02"])
-    runs._replace_dates(spark, facts(("O1", "2024-03-01", "2024-02-01"), ("O3", "2024-03-03", "2024-03-03")), path,
-                        ["2024-03-01", "2024-03-03"])
+    replace_values(facts(("O1", "2024-03-01", "2024-01-31"), ("O2", "2024-03-02", "2024-03-01")), path,
+                   "etl_run_date", ["2024-03-01", "2024-03-02"], MONTHS)
+    replace_values(facts(("O1", "2024-03-01", "2024-02-01"), ("O3", "2024-03-03", "2024-03-03")), path,
+                   "etl_run_date", ["2024-03-01", "2024-03-03"], MONTHS)
     rows = runs.read_facts(spark, path).select("order_id", "etl_run_date", "order_month").collect()
     assert sorted(map(tuple, rows)) == [("O1", "2024-03-01", 2), ("O2", "2024-03-02", 3), ("O3", "2024-03-03", 3)]
 

@@ -2,7 +2,6 @@
 Parquet, snapshot tables, and daily batches with declared schemas."""
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
