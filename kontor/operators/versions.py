@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kontor.functions.columns import normalize_text
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
     """One row per key: the first row in ``newest_first`` order.
@@ -34,6 +36,36 @@ def latest_orders(order_rows: DataFrame) -> DataFrame:
     return latest.join(versions, "order_id")
 
 
+def order_versions(order_rows: DataFrame) -> DataFrame:
+    """Every distinct row of each order, with ``versions``, how many the order has, and ``is_latest``,
+    which marks the row that :func:`latest_orders` gives."""
+    rows = order_rows.where(F.col("order_id").isNotNull()).dropDuplicates()
+    own = Window.partitionBy("order_id")
+    newest_first = own.orderBy(F.col("batch_date").desc_nulls_last(), *_asc(ORDER_TIE_ORDER))
+    return rows.withColumns({"versions": F.count(F.lit(1)).over(own),
+                             "is_latest": F.row_number().over(newest_first) == 1})
+
+
+def order_states(order_rows: DataFrame) -> DataFrame:
+    """The state of each order after every batch that holds it, and ``until``, the date of the order's
+    next such batch. The state is the row that :func:`latest_orders` gives over the batches so far."""
+    states = order_rows.where(F.col("order_id").isNotNull()).groupBy("order_id", "batch_date").agg(
+        F.min(F.struct(*ORDER_TIE_ORDER)).alias("v"))
+    until = F.lead("batch_date").over(Window.partitionBy("order_id").orderBy("batch_date"))
+    return states.select("order_id", "batch_date", "v.*", until.alias("until"))
+
+
+def status_changes(order_rows: DataFrame) -> DataFrame:
+    """Each change of an order's status from one batch that holds it to the next. Statuses are compared
+    trimmed and lower-cased, NULL as a value like any other."""
+    own = Window.partitionBy("order_id").orderBy("batch_date")
+    states = order_states(order_rows).withColumn("new_status", normalize_text("status"))
+    steps = states.select("order_id", "batch_date", F.lag("new_status").over(own).alias("old_status"), "new_status",
+                          "amount", F.date_diff("batch_date", F.lag("batch_date").over(own)).alias("days_since"),
+                          F.row_number().over(own).alias("n"))
+    return steps.where((F.col("n") > 1) & ~F.col("old_status").eqNullSafe(F.col("new_status"))).drop("n")
+
+
 def first_seen_orders(order_rows: DataFrame) -> DataFrame:
     """Every order id once, with the row of its earliest batch (ties as in :func:`latest_orders`).
     The batch counterpart of the first-arrival stream."""
@@ -56,16 +88,12 @@ def current_customers(account_rows: DataFrame, keep_inactive: bool = False) -> D
 
 def merge_latest(current: DataFrame, changes: DataFrame, key: Sequence[str],
                  newest_first: Sequence[Column]) -> DataFrame:
-    """Upsert ``changes`` into ``current``: for keys in the change set the newest of the stored
-    and the changed rows wins; other keys keep their stored row untouched.
+    """Upsert ``changes`` into ``current``: the newest of a key's stored and changed rows wins.
 
     Replaying a change set that was already merged changes nothing, since the stored row is
     compared with it again by the same order.
     """
-    touched = changes.select(*key).distinct()
-    untouched = current.join(touched, list(key), "left_anti")
-    candidates = current.join(touched, list(key), "left_semi").unionByName(changes).dropDuplicates()
-    return untouched.unionByName(latest_per_key(candidates, key, newest_first))
+    return latest_per_key(current.unionByName(changes), key, newest_first)
 
 
 def customer_versions(account_rows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kontor import schemas
 from kontor.operators.quality import quality_report
-from kontor.plans import inputs, lake, reports
+from kontor.plans import inputs, lake, reports, runs
+from kontor.session import run_folder
 from kontor.sources.files import conform, read_order_batch, table_path
 
 
@@ -39,21 +40,23 @@ def lake_fact_orders(spark: SparkSession, tables_dir: str, run_date: str = lake.
 
 def lake_dim_customers(spark: SparkSession, tables_dir: str, run_date: str = lake.DEFAULT_RUN_DATE,
                        loaded_at: _dt.datetime | None = None) -> DataFrame:
-    return lake.dim_customers(inputs.gated_customers(spark, tables_dir), run_date, loaded_at or _now())
+    dim = lake.dim_customers(inputs.gated_customers(spark, tables_dir), run_date, loaded_at or _now())
+    return runs.stored_table(spark, dim, runs.DIM, run_folder(spark, runs.DIM))
 
 
 def daily_revenue_by_segment(spark: SparkSession, tables_dir: str,
                              run_date: str = lake.DEFAULT_RUN_DATE,
                              loaded_at: _dt.datetime | None = None) -> DataFrame:
     keys = [k for k in schemas.REVENUE_KEYS if k != "customer_segment"]
-    return lake.daily_revenue_from_totals(inputs.totals_by_segment(spark, tables_dir, keys), run_date,
-                                          loaded_at or _now())
+    revenue = lake.daily_revenue_from_totals(inputs.totals_by_segment(spark, tables_dir, keys), run_date,
+                                             loaded_at or _now())
+    return runs.stored_table(spark, revenue, runs.REVENUE, run_folder(spark, runs.REVENUE))
 
 
 def article_performance(spark: SparkSession, tables_dir: str, run_date: str = lake.DEFAULT_RUN_DATE,
                         loaded_at: _dt.datetime | None = None) -> DataFrame:
-    return lake.article_performance(inputs.gated_articles(spark, tables_dir), run_date,
-                                    loaded_at or _now())
+    table = lake.article_performance(inputs.gated_articles(spark, tables_dir), run_date, loaded_at or _now())
+    return runs.stored_table(spark, table, runs.ARTICLES, run_folder(spark, runs.ARTICLES))
 
 
 def read_order_batch_job(spark: SparkSession, tables_dir: str,
@@ -137,7 +140,6 @@ def order_latest_version(spark: SparkSession, tables_dir: str,
                          dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
     """Merge all raw order batches, ascending, into a persistent current-orders table."""
     from kontor.plans.merges import merge_order_batches
-    from kontor.session import run_folder
     cur = merge_order_batches(spark, inputs.raw_orders(spark, tables_dir),
                               run_folder(spark, "order_latest_version"), dates_per_step)
     return cur.select("order_id", "customer_id", "product_id", "amount", "quantity", "order_date",
@@ -148,7 +150,6 @@ def customer_dim_upsert(spark: SparkSession, tables_dir: str,
                         dates_per_step: int = REPLAY_DATES_PER_STEP) -> DataFrame:
     """Merge account change sets by date into a persistent dimension keyed by id."""
     from kontor.plans.merges import merge_customer_changes
-    from kontor.session import run_folder
     return merge_customer_changes(spark, inputs.accounts(spark, tables_dir),
                                   run_folder(spark, "customer_dim_upsert"), dates_per_step)
 
@@ -170,9 +171,12 @@ def inactive_customers(spark: SparkSession, tables_dir: str, as_of: str = "2025-
 
 
 def basic_customer_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Basic-flow customer dimension over the active accounts."""
+    """Basic-flow customer dimension over the active accounts, loaded into a warehouse."""
     from kontor.plans import basic
-    return basic.customer_dim(inputs.accounts(spark, tables_dir))
+    from kontor.plans.basic_runs import load_basic_table
+    from kontor.sinks.warehouse import ParquetWarehouse
+    warehouse = ParquetWarehouse(spark, run_folder(spark, "basic_warehouse"))
+    return load_basic_table(basic.customer_dim(inputs.accounts(spark, tables_dir)), warehouse, "dim_customers")
 
 
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +206,6 @@ def api_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_bad_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad final bodies, written to a quarantine table and read back from it."""
-    from kontor.session import run_folder
     from kontor.sources.api import bad_bodies
     path = run_folder(spark, "api_quarantine")
     bad_bodies(inputs.read_table_api(spark, tables_dir)).write.mode("overwrite").parquet(path)
@@ -243,7 +246,6 @@ def revenue_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every known version of each customer with its period of validity, kept in a stored table."""
     from kontor.plans.merges import customer_history_table, merge_customer_history
-    from kontor.session import run_folder
     history = customer_history_table(spark, run_folder(spark, "customer_history"))
     merge_customer_history(history, inputs.accounts(spark, tables_dir))
     return history.read()
@@ -276,3 +278,30 @@ def api_article_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kontor.sources.api import product_catalogue
     return product_catalogue(inputs.read_table_api(spark, tables_dir))
+
+
+def active_customers_28_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.active_customers_by_day(lake.sold_orders(inputs.gated_orders(spark, tables_dir)), days=28)
+
+
+def headline_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.headline_trends(inputs.articles(spark, tables_dir))
+
+
+def purchase_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.plans import purchases
+    return purchases.purchase_training_set(inputs.raw_orders(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's chance to order in the last month of the training set, which is stored first."""
+    from kontor.plans import purchases
+    path = run_folder(spark, "purchase_training_set")
+    purchase_training_set(spark, tables_dir).write.parquet(path)
+    return purchases.purchase_propensity(spark.read.parquet(path))
+
+
+def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kontor.plans.star import load_star_schema
+    return load_star_schema(spark, inputs.raw_orders(spark, tables_dir), inputs.gated_orders(spark, tables_dir),
+                            run_folder(spark, "star_schema"))

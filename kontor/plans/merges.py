@@ -1,7 +1,7 @@
 """Keyed tables kept current by merging change sets: orders by order_id, customers by id.
 
-Change sets are merged in ascending date order into snapshot tables in a shared folder. A merge
-step may take several consecutive dates at once (a catch-up after downtime); since every merge
+Change sets are merged in ascending date order into stored tables, of which each merge rewrites the
+partitions it touches. A merge step may take several consecutive dates at once (a catch-up after downtime); since every merge
 keeps the newest row per key by the same order, merging date by date, in larger steps or all at
 once gives the same table, and replaying a step changes nothing.
 """
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor import schemas
-from kontor.operators.versions import CUSTOMER_TIE_ORDER, customer_versions, latest_orders, merge_latest
+from kontor.operators.versions import CUSTOMER_TIE_ORDER, customer_versions, merge_latest, order_versions
 from kontor.sinks.keyed import KeyedTable
-from kontor.sinks.snapshots import SnapshotTable
 
 
 def _asc(cols):
@@ -45,41 +44,37 @@ def _in_dates(c, dates: list):
     return cond
 
 
-class OrderStateTables:
-    """Persistent order state: distinct order rows seen (history) and the current orders."""
-
-    def __init__(self, spark: SparkSession, root: str, row_schema):
-        from pyspark.sql import types as T
-        self.history = SnapshotTable(spark, f"{root}/order_history", row_schema)
-        cur = T.StructType(row_schema.fields + [T.StructField("versions", T.LongType())])
-        self.current = SnapshotTable(spark, f"{root}/orders_current", cur)
-
-    def merge(self, batch_rows: DataFrame) -> None:
-        """Upsert one change set of raw order rows by order_id."""
-        rows = batch_rows.where(F.col("order_id").isNotNull()).dropDuplicates()
-        history = self.history.read()
-        # EXCEPT compares NULLs as equal, so rows already seen are recognised exactly.
-        new_rows = rows.subtract(history)
-        new_history = history.unionByName(new_rows)
-        self.history.commit(new_history)
-        history = self.history.read()
-        # All ids of the batch, not only those with new rows: a merge stopped between its two commits
-        # is then completed by running it again.
-        touched = rows.select("order_id").distinct()
-        recomputed = latest_orders(history.join(touched, "order_id", "left_semi"))
-        recomputed = recomputed.select(*self.current.schema.fieldNames())
-        untouched = self.current.read().join(touched, "order_id", "left_anti")
-        self.current.commit(untouched.unionByName(recomputed))
-
-
-def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, state_root: str,
-                        dates_per_step: int = 1) -> DataFrame:
-    """Merge every raw batch, ascending by batch date, into the order state under
-    ``state_root``; return the current orders table."""
-    tables = OrderStateTables(spark, state_root, raw_orders.schema)
+ORDER_VERSIONS = T.StructType([*schemas.RAW_ORDERS.fields, T.StructField("versions", T.LongType()),
+                               T.StructField("is_latest", T.BooleanType())])
+
+
+def order_table(spark: SparkSession, path: str, parts: int = 16) -> KeyedTable:
+    """The stored orders: every distinct row of each order id, the latest one marked."""
+    return KeyedTable(spark, path, ORDER_VERSIONS, ["order_id"], parts)
+
+
+def merge_orders(orders: KeyedTable, order_rows: DataFrame) -> int:
+    """Upsert raw order rows by order id. Rows merged before change nothing. Returns rows written."""
+    columns = schemas.RAW_ORDERS.fieldNames()
+
+    def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return order_versions(stored.select(*columns).unionByName(changes))
+
+    return orders.merge(order_rows.where(F.col("order_id").isNotNull()).select(*columns), merged)
+
+
+def current_orders(orders: KeyedTable) -> DataFrame:
+    """One row per stored order id: its latest, with the number of distinct rows it has had."""
+    return orders.read().where("is_latest").drop("is_latest")
+
+
+def merge_order_batches(spark: SparkSession, raw_orders: DataFrame, path: str, dates_per_step: int = 1) -> DataFrame:
+    """Merge every raw batch, ascending by batch date, into the order table at ``path``; return the
+    current orders."""
+    orders = order_table(spark, path)
     for dates in steps(change_dates(raw_orders, "batch_date"), dates_per_step):
-        tables.merge(raw_orders.where(_in_dates(F.col("batch_date"), dates)))
-    return tables.current.read()
+        merge_orders(orders, raw_orders.where(_in_dates(F.col("batch_date"), dates)))
+    return current_orders(orders)
 
 
 def customer_newest_first() -> list:
@@ -87,18 +82,26 @@ def customer_newest_first() -> list:
     return [F.col("updated_at").desc_nulls_last(), *_asc(CUSTOMER_TIE_ORDER)]
 
 
-def merge_customer_changes(spark: SparkSession, accounts: DataFrame, state_root: str,
-                           dates_per_step: int = 1) -> DataFrame:
-    """Merge account change sets (rows grouped by calendar date of ``updated_at``, ascending)
-    into a dimension keyed by id; the newest row per id wins. The stored table keeps an id's
-    winning row even when it is inactive, as a tombstone, so replaying an older change set cannot
-    bring the id back; the published dimension holds the active rows only."""
-    state = SnapshotTable(spark, f"{state_root}/customer_state", accounts.schema)
+def customer_table(spark: SparkSession, path: str, parts: int = 16) -> KeyedTable:
+    """The stored customers: the newest account row of each id. An inactive one stays, so that merging
+    older rows again cannot bring the id back."""
+    return KeyedTable(spark, path, schemas.SOURCE_CUSTOMERS, ["id"], parts)
+
+
+def merge_customers(customers: KeyedTable, account_rows: DataFrame) -> int:
+    """Upsert account rows by id. Rows merged before change nothing. Returns rows written."""
+    return customers.merge(account_rows.select(*schemas.SOURCE_CUSTOMERS.fieldNames()),
+                           lambda stored, changes: merge_latest(stored, changes, ["id"], customer_newest_first()))
+
+
+def merge_customer_changes(spark: SparkSession, accounts: DataFrame, path: str, dates_per_step: int = 1) -> DataFrame:
+    """Merge account rows, grouped by calendar date of ``updated_at``, ascending, into the customer
+    table at ``path``; return the active customers."""
+    customers = customer_table(spark, path)
     day = F.to_date("updated_at")
     for dates in steps(change_dates(accounts, day), dates_per_step):
-        changes = accounts.where(_in_dates(day, dates))
-        state.commit(merge_latest(state.read(), changes, ["id"], customer_newest_first()))
-    return published_customers(state.read())
+        merge_customers(customers, accounts.where(_in_dates(day, dates)))
+    return published_customers(customers.read())
 
 
 def published_customers(state: DataFrame) -> DataFrame:
@@ -106,7 +109,6 @@ def published_customers(state: DataFrame) -> DataFrame:
         "id", "name", "email", "segment", "created_at", "updated_at")
 
 
-
 CUSTOMER_HISTORY = T.StructType([
     *schemas.CUSTOMERS.fields, T.StructField("active", T.BooleanType()), T.StructField("valid_from", T.TimestampNTZType()),
     T.StructField("valid_to", T.TimestampNTZType()), T.StructField("is_current", T.BooleanType())])

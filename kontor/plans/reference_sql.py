@@ -494,3 +494,70 @@ CORRECTED_BATCH_FACTS_SQL = f"""
 WITH {BATCH_FACTS_CTE}
 SELECT * FROM bfacts WHERE coalesce(lower(trim(status)), '') <> 'cancelled'
 """
+
+# The state of each order after every batch that holds it, as a CTE named winners.
+ORDER_STATES_CTE = """
+winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, batch_date ORDER BY status NULLS FIRST,
+         channel NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST, amount NULLS FIRST, quantity NULLS FIRST,
+         order_date NULLS FIRST) AS rn FROM shop_orders WHERE order_id IS NOT NULL) WHERE rn = 1)
+"""
+
+ACTIVE_CUSTOMERS_28_DAYS_SQL = f"""
+WITH {FACTS_CTE},
+o AS (SELECT DISTINCT customer_id, channel, CAST(order_date AS DATE) AS d FROM facts WHERE order_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, false AS all_channels, channel, count(DISTINCT customer_id) AS active_customers
+FROM days JOIN o ON d BETWEEN day - 27 AND day GROUP BY ALL
+UNION ALL
+SELECT day, true, NULL, count(DISTINCT customer_id) FROM days JOIN o ON d BETWEEN day - 27 AND day GROUP BY ALL
+"""
+
+HEADLINE_TRENDS_SQL = r"""
+WITH a AS (SELECT DISTINCT article_id, title, CAST(date_trunc('month', published_at) AS DATE) AS month FROM articles
+           WHERE article_id IS NOT NULL AND title IS NOT NULL AND published_at IS NOT NULL),
+t AS (SELECT month, count(DISTINCT article_id) AS total FROM a GROUP BY ALL),
+w AS (SELECT month, word, count(DISTINCT article_id) AS n FROM
+        (SELECT article_id, month, lower(unnest(regexp_extract_all(title, '[\p{L}\p{M}\p{N}]+'))) AS word FROM a) GROUP BY ALL),
+r AS (SELECT w.month, w.word, w.n AS articles, coalesce(p.n, 0) AS articles_before, t.total, b.total AS total_before
+      FROM w JOIN t USING (month) JOIN t b ON b.month = w.month - INTERVAL 1 MONTH
+      LEFT JOIN w p ON p.month = b.month AND p.word = w.word)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY articles * total_before - articles_before * total DESC, word) AS INT) AS rank_no,
+       word, articles, articles_before, articles / total - articles_before / total_before AS rise
+FROM r WHERE articles * total_before > articles_before * total QUALIFY rank_no <= 10
+"""
+
+PURCHASE_TRAINING_SET_SQL = f"""
+WITH {ORDER_STATES_CTE},
+m AS (SELECT CAST(unnest(generate_series(DATE '2024-02-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+known AS (SELECT * FROM (SELECT m.month, w.* FROM m JOIN winners w ON w.batch_date < m.month
+                         QUALIFY row_number() OVER (PARTITION BY m.month, order_id ORDER BY batch_date DESC) = 1)
+          WHERE amount > 0 AND NOT isnan(amount) AND order_date < month AND customer_id IS NOT NULL),
+latest AS (SELECT * FROM winners QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1),
+bought AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM latest
+           WHERE amount > 0 AND NOT isnan(amount))
+SELECT month, customer_id, count(*) AS orders_before, CAST(month - max(CAST(order_date AS DATE)) AS INT) AS days_since_last,
+       count(*) FILTER (order_date >= month - 90) AS orders_90d,
+       coalesce(sum(amount) FILTER (order_date >= month - 90), 0.0) AS revenue_90d,
+       count(*) FILTER (lower(trim(status)) IN ('cancelled', 'refunded')) AS cancelled_before,
+       (customer_id, month) IN (SELECT (customer_id, month) FROM bought) AS ordered
+FROM known GROUP BY month, customer_id
+"""
+
+STAR_SCHEMA_SQL = f"""
+WITH c AS (SELECT customer_id, row_number() OVER (ORDER BY min(batch_date), customer_id) AS customer_key
+           FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY customer_id),
+p AS (SELECT product_id, row_number() OVER (ORDER BY min(batch_date), product_id) AS product_key
+      FROM shop_orders WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT order_id, customer_key, coalesce(product_key, 0) AS product_key,
+       CAST(coalesce(strftime(order_date, '%Y%m%d'), '0') AS INT) AS date_key, order_date, amount, quantity, status, channel
+FROM ({GATED_ORDERS_SQL}) o JOIN c USING (customer_id) LEFT JOIN p USING (product_id) WHERE amount > 0 AND NOT isnan(amount)
+"""
+
+STREAM_STATUS_CHANGES_SQL = f"""
+WITH {ORDER_STATES_CTE},
+s AS (SELECT order_id, batch_date, lag(lower(trim(status))) OVER o AS old_status, lower(trim(status)) AS new_status, amount,
+             CAST(batch_date - lag(batch_date) OVER o AS INT) AS days_since, row_number() OVER o AS n
+      FROM winners WINDOW o AS (PARTITION BY order_id ORDER BY batch_date))
+SELECT order_id, batch_date, old_status, new_status, amount, days_since FROM s
+WHERE n > 1 AND old_status IS DISTINCT FROM new_status
+"""

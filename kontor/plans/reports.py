@@ -347,3 +347,55 @@ def preview(df: DataFrame, n: int = 5, order: list | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order`` when given (so a preview can be compared), otherwise
     any ``n`` rows. Spark plans an ordered limit as a top-k per partition, not a full sort."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def active_customers_by_day(orders: DataFrame, days: int = 28) -> DataFrame:
+    """Distinct customers with an order in the last ``days`` days, for every calendar day, per channel
+    and over all channels. ``orders`` are sold orders.
+
+    An order day makes its customer active until ``days`` days later or until the customer's next order
+    day, whichever comes first. Counting the starts and ends of these periods gives exact distinct
+    counts, and only one row per channel and day is left to add up."""
+    in_channel = orders.where(F.col("order_date").isNotNull()).select(
+        "customer_id", F.lit(False).alias("all_channels"), "channel", F.to_date("order_date").alias("day")).distinct()
+    anywhere = in_channel.withColumns({"all_channels": F.lit(True), "channel": F.lit(None).cast("string")}).distinct()
+    group = ["all_channels", "channel"]
+    next_day = F.lead("day").over(Window.partitionBy("customer_id", *group).orderBy("day"))
+    periods = in_channel.unionByName(anywhere).withColumn("end", F.least(F.date_add("day", days), next_day))
+    edges = F.inline(F.array(F.struct(F.col("day"), F.lit(1).alias("change")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("change"))))
+    changes = periods.select(*group, edges).groupBy(*group, "day").agg(F.sum("change").alias("change"))
+    over_days = Window.partitionBy(*group).orderBy("day")
+    counts = changes.select(*group, "day", F.sum("change").over(over_days).alias("active_customers"),
+                            F.date_sub(F.lead("day").over(over_days), 1).alias("last"))
+    end = in_channel.agg(F.max("day")).scalar()
+    # A count holds until the next change; the last change of a group always leaves no customer.
+    return counts.withColumn("last", F.least("last", end)).where("active_customers > 0 AND day <= last").select(
+        F.explode(F.sequence("day", "last")).alias("day"), *group, "active_customers")
+
+
+def headline_trends(articles: DataFrame, top: int = 10) -> DataFrame:
+    """The words whose share of a month's headlines rose most against the month before.
+
+    An article counts once per word and month. Shares are compared as whole numbers: within a month
+    all have the same denominator."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(r"([\p{L}\p{M}\p{N}]+)")), F.lower))
+    dated = articles.where(F.col("article_id").isNotNull() & F.col("title").isNotNull() & F.col("published_at").isNotNull()) \
+        .select("article_id", "title", F.trunc("published_at", "month").alias("month"))
+
+    def with_month_before(counts: DataFrame, *keys: str) -> DataFrame:
+        both = F.inline(F.array(
+            F.struct(F.col("month"), F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
+            F.struct(F.add_months("month", 1).alias("month"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before"))))
+        return counts.select(*keys, both).groupBy("month", *keys).agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    in_month = dated.select("article_id", "month").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    totals = with_month_before(in_month).select("month", F.col("now").alias("all_now"), F.col("before").alias("all_before")) \
+        .where("all_now > 0 AND all_before > 0")
+    with_word = dated.select("article_id", "month", F.explode(words).alias("word")).distinct() \
+        .groupBy("month", "word").agg(F.count(F.lit(1)).alias("n"))
+    gain = F.expr("CAST(now AS DECIMAL(19, 0)) * all_before - CAST(before AS DECIMAL(19, 0)) * all_now")
+    # One row per calendar month.
+    risen = with_month_before(with_word, "word").join(F.broadcast(totals), "month").withColumn("gain", gain).where("gain > 0")
+    return top_k_per_group(risen, ["month"], [F.desc("gain"), F.asc("word")], top).select(
+        "month", "rank_no", "word", F.col("now").alias("articles"), F.col("before").alias("articles_before"),
+        (F.col("now") / F.col("all_now") - F.col("before") / F.col("all_before")).alias("rise"))

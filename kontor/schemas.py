@@ -38,6 +38,9 @@ SOURCE_CUSTOMERS = T.StructType(CUSTOMERS.fields + [
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
+# An order row as it arrives, with the date of its batch.
+RAW_ORDERS = T.StructType([*ORDERS.fields, T.StructField("batch_date", T.DateType())])
+
 # Columns the quality gate requires per input, in the order rows are charged to them.
 REQUIRED = {
     "orders": ["order_id", "customer_id", "amount"],

@@ -41,9 +41,13 @@ class KeyedTable:
         The new rows are complete before the old ones go. Should the job stop while Spark exchanges
         them, merge the same changes and those before them again.
         """
-        touched = [r[0] for r in changes.select(self._part).distinct().collect()]
-        if not touched:
-            return 0
-        stored = self._stored().where(F.col(PART).isin(touched)).drop(PART)
-        rows = merged(stored, changes).select(*self.schema.fieldNames(), self._part.alias(PART))
-        return write_parquet(rows, self.path, [PART], dynamic=True)
+        changes = changes.persist()  # read twice: for the partitions it falls into, and to merge it
+        try:
+            touched = [r[0] for r in changes.select(self._part).distinct().collect()]
+            if not touched:
+                return 0
+            stored = self._stored().where(F.col(PART).isin(touched)).drop(PART)
+            rows = merged(stored, changes).select(*self.schema.fieldNames(), self._part.alias(PART))
+            return write_parquet(rows, self.path, [PART], dynamic=True)
+        finally:
+            changes.unpersist()

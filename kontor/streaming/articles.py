@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.operators.versions import merge_latest
-from kontor.sinks.snapshots import SnapshotTable
+from kontor.sinks.keyed import KeyedTable
 from kontor.streaming.runner import drain
 
 VIEWS = T.StructType([T.StructField("article_id", T.StringType()),
@@ -23,11 +23,11 @@ def start_article_views(spark: SparkSession, source: DataFrame, state_root: str,
     is the newer one, so a replayed micro-batch changes nothing)."""
     agg = source.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(
         F.max("views").alias("views"), F.count(F.lit(1)).alias("deliveries"))
-    table = SnapshotTable(spark, f"{state_root}/article_views", VIEWS)
+    table = KeyedTable(spark, f"{state_root}/article_views", VIEWS, ["article_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(merge_latest(table.read(), batch.select(*VIEWS.fieldNames()), ["article_id"],
-                                  [F.col("deliveries").desc()]))
+        table.merge(batch.select(*VIEWS.fieldNames()), lambda stored, changes: merge_latest(
+            stored, changes, ["article_id"], [F.col("deliveries").desc()]))
 
     drain(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return table.read()

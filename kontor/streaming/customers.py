@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.plans.merges import customer_newest_first, published_customers
-from kontor.operators.versions import merge_latest
-from kontor.sinks.snapshots import SnapshotTable
+from kontor.plans.merges import customer_table, merge_customers, published_customers
 from kontor.streaming.runner import drain
 
 
@@ -14,10 +12,10 @@ def start_customer_changes(spark: SparkSession, source: DataFrame, state_root: s
     """Merge each micro-batch of account rows into a dimension keyed by id: the newest row per
     id wins (ties as in the batch upsert); inactive winners stay stored as tombstones and are
     left out of the published dimension. Returns the published dimension."""
-    state = SnapshotTable(spark, f"{state_root}/customer_state", source.schema)
+    customers = customer_table(spark, f"{state_root}/customers")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state.commit(merge_latest(state.read(), batch, ["id"], customer_newest_first()))
+        merge_customers(customers, batch)
 
     drain(source.writeStream.foreachBatch(merge), checkpoint)
-    return published_customers(state.read())
+    return published_customers(customers.read())

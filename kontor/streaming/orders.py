@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kontor import schemas
 from kontor.operators.cleaning import require_not_null
-from kontor.operators.versions import ORDER_TIE_ORDER
+from kontor.operators.versions import ORDER_TIE_ORDER, status_changes
 from kontor.plans import lake
-from kontor.plans.merges import OrderStateTables
+from kontor.plans.merges import current_orders, merge_orders, order_table
 from kontor.sinks.parquet import spread_for_write, write_parquet
 from kontor.streaming.runner import drain
 
@@ -80,9 +79,6 @@ def revenue_by_day(facts: DataFrame, extra_keys: list[str] | None = None) -> Dat
         F.countDistinct("customer_id").alias("customers"))
 
 
-RAW_ORDER = T.StructType(schemas.ORDERS.fields + [T.StructField("batch_date", T.DateType())])
-
-
 def start_first_seen(source: DataFrame, sink: str, checkpoint: str):
     """Emit each order id once, with the row of its earliest batch (ties by status, channel,
     customer, product, amount, quantity, order date; NULLs first).
@@ -94,7 +90,7 @@ def start_first_seen(source: DataFrame, sink: str, checkpoint: str):
     time equals its last time arrived in that micro-batch for the first time; only those rows
     are appended, to ``batch=<id>``, so a replayed micro-batch (which Spark gives the same time)
     overwrites its own output. No earlier output is read."""
-    names = RAW_ORDER.fieldNames()
+    names = schemas.RAW_ORDERS.fieldNames()
     key = F.struct(*[F.col(c) for c in ["batch_date", *ORDER_TIE_ORDER]],
                    *[F.col(c).alias(f"v_{c}") for c in names])
     # In a stream, current_timestamp() is the micro-batch's time, kept in the offset log.
@@ -110,13 +106,34 @@ def start_first_seen(source: DataFrame, sink: str, checkpoint: str):
     drain(firsts.writeStream.outputMode("update").foreachBatch(append_new), checkpoint)
 
 
-def start_order_upsert(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str):
-    """Merge every micro-batch into the current-orders table by order id (later batches win);
-    replaying a micro-batch leaves the table as it is."""
-    tables = OrderStateTables(spark, state_root, RAW_ORDER)
+def start_order_upsert(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
+    """Merge every micro-batch into the order table by order id (later batches win); replaying a
+    micro-batch leaves the table as it is. Returns the current orders."""
+    orders = order_table(spark, f"{state_root}/orders")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.merge(batch.select(*RAW_ORDER.fieldNames()))
+        merge_orders(orders, batch)
 
     drain(source.writeStream.foreachBatch(merge), checkpoint)
-    return tables
+    return current_orders(orders)
+
+
+def start_status_changes(spark: SparkSession, source: DataFrame, state_root: str, sink: str, checkpoint: str) -> None:
+    """Report every change of an order's status to ``sink`` as batches arrive, each batch whole.
+
+    A micro-batch is merged into the order table, and the changes it brings are read from there, so
+    running it again finds the same ones and overwrites its own report."""
+    orders = order_table(spark, f"{state_root}/orders")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.persist()
+        try:
+            merge_orders(orders, arrived)
+            history = orders.read().join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+            changes = status_changes(history).join(
+                arrived.select("order_id", "batch_date").distinct(), ["order_id", "batch_date"], "left_semi")
+            changes.write.mode("overwrite").parquet(f"{sink}/micro_batch={batch_id}")
+        finally:
+            arrived.unpersist()
+
+    drain(source.writeStream.foreachBatch(report), checkpoint)

@@ -7,12 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, in arrival order."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

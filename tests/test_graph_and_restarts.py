@@ -7,7 +7,6 @@ from kontor.functions.columns import coerce_timestamp
 from kontor.operators.graph import connected_components, link_components
 from kontor.plans import basic, lake, models, runs
 from kontor.plans.erasure import MONTHS
-from kontor.plans.merges import OrderStateTables
 from kontor.sinks.parquet import replace_values
 from kontor.sinks.warehouse import ParquetWarehouse
 
@@ -23,20 +22,6 @@ def test_keys_link_nodes_and_null_links_nothing(spark):
     assert dict(link_components(pairs, "n", "k").collect()) == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
 
 
-def test_a_merge_stopped_between_its_commits_is_completed_by_a_rerun(spark, tmp_path):
-    schema = ("order_id string, customer_id string, product_id string, amount double, quantity int, "
-              "order_date timestamp_ntz, status string, channel string, batch_date date")
-    day = dt.date(2024, 1, 1)
-    first = spark.createDataFrame([("O1", "C", "P", 1.0, 1, None, "pending", "web", day)], schema)
-    second = spark.createDataFrame([("O1", "C", "P", 1.0, 1, None, "cancelled", "web", day.replace(day=2)),
-                                    ("O2", "C", "P", 1.0, 1, None, "pending", "web", day.replace(day=2))], schema)
-    tables = OrderStateTables(spark, str(tmp_path), first.schema)
-    tables.merge(first)
-    tables.history.commit(tables.history.read().unionByName(second))  # as far as the stopped merge came
-    tables.merge(second)
-    assert {r["order_id"]: r["status"] for r in tables.current.read().collect()} == {"O1": "cancelled", "O2": "pending"}
-
-
 def test_restaging_an_empty_extract_replaces_the_date(spark, tmp_path):
     for rows in ([("O1", 5.0)], []):
         staged = {"orders": spark.createDataFrame(rows, "order_id string, amount double"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kontor.plans import archive
 from kontor.sinks.parquet import write_parquet
-from kontor.sinks.snapshots import SnapshotTable
+from kontor.operators.versions import merge_latest
+from kontor.sinks.keyed import KeyedTable
 from kontor.sinks.warehouse import APPEND, REPLACE, JdbcWarehouse, ParquetWarehouse, load_tables
 from kontor.sources.csv_exports import read_order_exports
 from kontor.sources.files import read_order_batch
@@ -102,13 +103,22 @@ def test_archive_tables_are_written_once(spark, tmp_path):
     assert {tuple(r) for r in report.collect()} == {("fact_orders_undated", 1, 1.0, True), ("fact_orders_2024_03", 2, 12.0, True)}
 
 
-def test_snapshot_table_commits_whole_versions(spark, tmp_path):
-    t = SnapshotTable(spark, str(tmp_path / "t"), spark.createDataFrame([], "k string, v int").schema)
-    assert t.read().count() == 0 and t.version() == 0
-    t.commit(spark.createDataFrame([("a", 1)], "k string, v int"))
-    # A half-written version without its commit marker stays invisible.
-    spark.createDataFrame([("b", 2)], "k string, v int").write.parquet(str(tmp_path / "t" / "v=000002"))
-    assert t.version() == 1 and [tuple(r) for r in t.read().collect()] == [("a", 1)]
+def test_keyed_table_rewrites_only_touched_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], "k string, v int").schema, ["k"], parts=4)
+
+    def add(rows):
+        return table.merge(spark.createDataFrame(rows, "k string, v int"),
+                           lambda stored, changes: merge_latest(stored, changes, ["k"], [F.col("v").desc()]))
+
+    def files():
+        return {p.relative_to(tmp_path) for p in (tmp_path / "t").glob("key_part=*/*.parquet")}
+
+    assert table.read().count() == 0 and add([]) == 0
+    assert add([(f"k{i}", 1) for i in range(40)] + [(None, 1)]) == 41
+    before = files()
+    add([("k7", 2), ("k7", 0)])
+    assert len({p.parent for p in before - files()}) == 1 and {p.parent for p in files()} == {p.parent for p in before}
+    assert {r.k: r.v for r in table.read().collect()} == {**{f"k{i}": 1 for i in range(40)}, None: 1, "k7": 2}
 
 
 def test_order_batch_conforms_to_the_declared_schema(spark, tmp_path):

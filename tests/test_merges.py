@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from kontor.operators.versions import current_customers, first_seen_orders, latest_orders, merge_latest
 from kontor.plans import inputs
 from kontor.plans import reference_sql as R
-from kontor.plans.merges import OrderStateTables, customer_newest_first, published_customers
-from kontor.streaming.orders import RAW_ORDER
+from kontor.plans.merges import current_orders, customer_newest_first, merge_orders, order_table, published_customers
+from kontor.schemas import RAW_ORDERS
 from tests.compare import data_dir, duck_rows, same_rows
 
 T0 = dt.datetime(2024, 1, 1)
@@ -43,13 +43,13 @@ def test_order_merge_replay(spark, tmp_path):
             ("O1", "C1", "P1", 10.0, 1, T0, "pending", "Web", d),
             ("O1", "C1", "P1", 10.0, 1, T0, "cancelled", "Web", d + dt.timedelta(days=1)),
             ("O2", None, None, float("nan"), None, None, None, None, d)]
-    df = spark.createDataFrame(rows, RAW_ORDER)
-    tables = OrderStateTables(spark, str(tmp_path / "state"), RAW_ORDER)
+    df = spark.createDataFrame(rows, RAW_ORDERS)
+    orders = order_table(spark, str(tmp_path / "orders"))
     for day in (d, d + dt.timedelta(days=1)):
         batch = df.where(F.col("batch_date") == F.lit(day))
-        tables.merge(batch)
-        tables.merge(batch)
-    got = {r.order_id: (r.status, r.versions) for r in tables.current.read().collect()}
+        merge_orders(orders, batch)
+        merge_orders(orders, batch)
+    got = {r.order_id: (r.status, r.versions) for r in current_orders(orders).collect()}
     assert got == {"O1": ("cancelled", 2), "O2": (None, 1)}
     assert got == {r.order_id: (r.status, r.versions) for r in latest_orders(df).collect()}
 
@@ -57,5 +57,5 @@ def test_order_merge_replay(spark, tmp_path):
 def test_first_seen_in_one_step_matches_reference_sql(spark):
     for scale in ("odd", "sf0.01"):
         d = data_dir(scale)
-        raw = inputs.raw_orders(spark, d).select(*RAW_ORDER.fieldNames())
+        raw = inputs.raw_orders(spark, d).select(*RAW_ORDERS.fieldNames())
         same_rows(first_seen_orders(raw), duck_rows(R.STREAM_ORDER_FIRST_SEEN_SQL, d))

@@ -41,6 +41,10 @@ CASES = {
     "revenue_by_segment_at_order": (jobs.revenue_by_segment_at_order, R.REVENUE_BY_SEGMENT_AT_ORDER_SQL),
     "revenue_restatement": (jobs.revenue_restatement, R.REVENUE_RESTATEMENT_SQL),
     "products_bought_together": (jobs.products_bought_together, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "active_customers_28_days": (jobs.active_customers_28_days, R.ACTIVE_CUSTOMERS_28_DAYS_SQL),
+    "headline_trends": (jobs.headline_trends, R.HEADLINE_TRENDS_SQL),
+    "purchase_training_set": (jobs.purchase_training_set, R.PURCHASE_TRAINING_SET_SQL),
+    "star_schema_load": (jobs.star_schema_load, R.STAR_SCHEMA_SQL),
     "api_request_outcomes": (jobs.api_request_outcomes, R.API_REQUEST_OUTCOMES_SQL),
     "api_bad_bodies": (jobs.api_bad_bodies, R.API_BAD_BODIES_SQL),
 }
