@@ -32,6 +32,23 @@ def test_segments_cover_every_dated_customer_once(spark):
     assert [r["m"] for r in means] == sorted((r["m"] for r in means), reverse=True)
 
 
+def test_segments_of_customers_too_many_to_broadcast(spark, tmp_path):
+    # Made-up orders and accounts.
+    spark.range(4000).selectExpr(
+        "concat('O', id) order_id", "concat('C', id % 1500) customer_id", "'P1' product_id", "1.0D + id % 97 amount", "1 quantity",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(cast(id % 300 AS INT)) order_date", "'completed' status", "'Web' channel",
+        "date'2024-12-01' batch_date").write.parquet(f"{tmp_path}/shop_orders.parquet")
+    spark.range(1500).selectExpr(
+        "concat('C', id) id", "'A' name", "concat('a', id, '@x') email", "'basic' segment", "timestamp_ntz'2023-01-01 00:00:00' created_at",
+        "true active", "timestamp_ntz'2023-01-01 00:00:00' updated_at").write.parquet(f"{tmp_path}/reader_accounts.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert jobs.customer_value_segments(spark, str(tmp_path)).count() == 1500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_category_predictions_halve_the_error_of_the_most_frequent_one(spark, scale):
     rows = jobs.article_category_classifier(spark, data_dir(scale)).collect()
