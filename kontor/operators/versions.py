@@ -36,11 +36,12 @@ def latest_orders(order_rows: DataFrame) -> DataFrame:
     return latest.join(versions, "order_id")
 
 
-def order_versions(order_rows: DataFrame) -> DataFrame:
+def order_versions(order_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every distinct row of each order, with ``versions``, how many the order has, and ``is_latest``,
-    which marks the row that :func:`latest_orders` gives."""
+    which marks the row that :func:`latest_orders` gives. ``within`` names columns that the order id
+    determines and by which the rows are dealt out already."""
     rows = order_rows.where(F.col("order_id").isNotNull()).dropDuplicates()
-    own = Window.partitionBy("order_id")
+    own = Window.partitionBy(*within, "order_id")
     newest_first = own.orderBy(F.col("batch_date").desc_nulls_last(), *_asc(ORDER_TIE_ORDER))
     return rows.withColumns({"versions": F.count(F.lit(1)).over(own),
                              "is_latest": F.row_number().over(newest_first) == 1})

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from kontor import schemas
 from kontor.operators.versions import CUSTOMER_TIE_ORDER, customer_versions, merge_latest, order_versions
-from kontor.sinks.keyed import KeyedTable
+from kontor.sinks.keyed import PART, KeyedTable
 
 
 def _asc(cols):
@@ -58,7 +58,7 @@ def merge_orders(orders: KeyedTable, order_rows: DataFrame) -> int:
     columns = schemas.RAW_ORDERS.fieldNames()
 
     def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return order_versions(stored.select(*columns).unionByName(changes))
+        return order_versions(orders.placed(stored.select(*columns).unionByName(changes)), [PART])
 
     return orders.merge(order_rows.where(F.col("order_id").isNotNull()).select(*columns), merged)
 

@@ -23,6 +23,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], parts: int = 16):
         self.spark, self.path, self.schema, self.parts = spark, path.rstrip("/"), schema, parts
+        self._key = list(key)
         self._part = F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
 
     def _stored(self) -> DataFrame:
@@ -34,9 +35,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._stored().drop(PART)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition in ``PART``, dealt out to tasks by it and the key. Grouping them by
+        ``PART`` and the key moves no row again, and neither does writing them."""
+        return rows.withColumn(PART, self._part).repartitionByRange(PART, *self._key)
+
     def merge(self, changes: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Replace the rows of the partitions that ``changes`` fall into by ``merged(stored rows,
-        changes)``, which must keep at least one row of each key; return rows written.
+        changes)``, which must keep at least one row of each key; return rows written. Rows that come
+        back with ``PART``, from :meth:`placed`, are written where they are.
 
         The new rows are complete before the old ones go. Should the job stop while Spark exchanges
         them, merge the same changes and those before them again.
@@ -47,7 +54,9 @@ class KeyedTable:
             if not touched:
                 return 0
             stored = self._stored().where(F.col(PART).isin(touched)).drop(PART)
-            rows = merged(stored, changes).select(*self.schema.fieldNames(), self._part.alias(PART))
-            return write_parquet(rows, self.path, [PART], dynamic=True)
+            rows = merged(stored, changes)
+            placed = PART in rows.columns
+            rows = rows.select(*self.schema.fieldNames(), F.col(PART) if placed else self._part.alias(PART))
+            return write_parquet(rows, self.path, [PART], dynamic=True, spread=not placed)
         finally:
             changes.unpersist()

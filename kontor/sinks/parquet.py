@@ -30,14 +30,15 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] | None = None,
-                  mode: str = "overwrite", dynamic: bool = False) -> int:
+                  mode: str = "overwrite", dynamic: bool = False, spread: bool = True) -> int:
     """Write ``df`` as Parquet at ``path`` and return the number of rows written.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps the others, which
-    makes a rerun of one date replace that date's output and nothing else.
+    makes a rerun of one date replace that date's output and nothing else. ``spread=False`` is for
+    rows that already lie together by ``partition_cols``.
     """
     partition_cols = list(partition_cols or [])
-    data, rows = counted(spread_for_write(df, partition_cols))
+    data, rows = counted(spread_for_write(df, partition_cols) if spread else df)
     w = data.write.mode(mode)
     if partition_cols:
         w = w.partitionBy(*partition_cols)

@@ -1,6 +1,7 @@
 """Merges are idempotent and independent of how change sets are grouped."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -59,3 +60,13 @@ def test_first_seen_in_one_step_matches_reference_sql(spark):
         d = data_dir(scale)
         raw = inputs.raw_orders(spark, d).select(*RAW_ORDERS.fieldNames())
         same_rows(first_seen_orders(raw), duck_rows(R.STREAM_ORDER_FIRST_SEEN_SQL, d))
+
+
+def test_order_merge_moves_rows_between_tasks_once(spark, tmp_path):
+    rows = spark.createDataFrame([("O1", "C1", "P1", 10.0, 1, T0, "pending", "Web", dt.date(2024, 1, 1))], RAW_ORDERS)
+    orders, merges = order_table(spark, str(tmp_path / "orders")), []
+    merge = orders.merge
+    orders.merge = lambda changes, merged: merges.append(merged(orders.read(), changes)) or merge(changes, merged)
+    assert merge_orders(orders, rows) == 1
+    plan = merges[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange ", plan)) == 1
