@@ -137,6 +137,13 @@ def test_respelled_data_is_added_in_held_out_texts(spark):
     assert found == dict(new)
 
 
+def test_every_document_gives_examples_of_private_data(spark):
+    # Made-up addresses, one in each text; the last texts are copies.
+    docs = spark.range(30_000).select(F.concat(F.lit("to u"), F.least("id", F.lit(24_999)), F.lit("@ex.org")).alias("text"))
+    kinds = {(r["kind"], r["label"]): r["n"] for r in private_data.counted_examples(docs).groupBy("kind", "label").agg(F.sum("n").alias("n")).collect()}
+    assert kinds == {(0, 1.0): 50_000, (0, 0.0): 50_000}
+
+
 def test_neighbours_recall_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(9)
     x = rng.standard_normal((1500, 16)).astype(np.float32)
