@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from kontor import schemas
 from kontor.functions.columns import coerce_timestamp
 from kontor.operators.graph import connected_components, link_components
 from kontor.plans import basic, lake, models, runs
@@ -79,6 +80,16 @@ def test_a_busy_customer_is_added_up_before_the_join(spark):
                                ("C2", "app", None, float("inf"), 1, 1), ("C2", "web", None, 4.0, 1, 1)]
 
 
+def test_accounts_with_one_id_and_segment_give_one_row_of_totals(spark):
+    schema = "order_id string, customer_id string, amount double, quantity int, order_date timestamp_ntz, channel string"
+    orders = spark.createDataFrame([("O1", "C1", 1.5, 2, dt.datetime(2024, 3, 5), "web"), ("O2", "C2", 4.0, None, dt.datetime(2024, 3, 5), "web")], schema)
+    customers = spark.createDataFrame([("C1", "basic", "a"), ("C1", "basic", "b"), ("C2", "basic", "c")], "id string, segment string, name string")
+    totals = lake.totals_by_segment(orders, customers, [k for k in schemas.REVENUE_KEYS if k != "customer_segment"])
+    assert totals.count() == 2
+    row = lake.daily_revenue_from_totals(totals).first()
+    assert (row["total_revenue"], row["order_count"], row["unique_customers"], row["total_units_sold"]) == (7.0, 3, 2, 4)
+
+
 def test_order_columns_are_typed_whatever_the_spelling_of_their_names(spark):
     rows = spark.createDataFrame([("2024-01-15", "75")], ["Order_Date", " Amount"])
     typed = basic.normalize_orders(rows).first()
