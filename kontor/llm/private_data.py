@@ -209,8 +209,7 @@ class CandidateModel:
 
 def _examples(docs: DataFrame, text: str) -> DataFrame:
     """``value, before, after, label`` from the fixed patterns' finds and from loose candidates
-    that are something else. Each text is searched once per pattern, and an example that comes
-    several times, as in copies of a text, is given once."""
+    that are something else. Each text is searched once per pattern. Copies of a text count once."""
     body = F.col(text)
     several = "array<struct<value:string,before:string,after:string,label:int>>"
 
@@ -239,7 +238,8 @@ def _examples(docs: DataFrame, text: str) -> DataFrame:
     found = [spelled(_checked(kind, _found(body, PATTERNS[kind])), spellings, _NEEDS[kind]) for kind, spellings in respelled.items()]
     others = [spelled(F.filter(_found(body, pattern), lambda s: _something_else(s) & ~_covered(s)), [(same, 0)], needs)
               for needs, pattern in CANDIDATES.items()]
-    return docs.where(body.rlike("[0-9@]|[\\[(]at[\\])]")).select(F.explode(F.concat(*found, *others)).alias("e")).select("e.*").distinct()
+    numbered = docs.where(body.rlike("[0-9@]")).select(F.xxhash64(text).alias("text_hash"), F.posexplode(F.concat(*found, *others)).alias("n", "e"))
+    return numbered.select("text_hash", "n", "e.*").distinct()
 
 
 def counted_examples(docs: DataFrame, text: str = "text") -> DataFrame:
