@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.columns import normalize_text
 from kontor.operators.cleaning import positive_amounts
+from kontor.operators.spread import spread_by
 from kontor.operators.versions import order_states
 
 FIRST_MONTH, LAST_MONTH = _dt.date(2024, 2, 1), _dt.date(2024, 12, 1)
@@ -22,7 +23,7 @@ def purchase_training_set(raw_orders: DataFrame, first: _dt.date = FIRST_MONTH,
     next one, so a row delivered later changes nothing but ``ordered``. States are dealt to their months
     and added up within each task, and no past state of the orders is built anew."""
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    states = positive_amounts(order_states(raw_orders)).where("customer_id IS NOT NULL AND order_date IS NOT NULL") \
+    states = positive_amounts(order_states(spread_by(raw_orders, "order_id"))).where("customer_id IS NOT NULL AND order_date IS NOT NULL") \
         .withColumn("month", F.explode(months))
     month, day = F.col("month"), F.to_date("order_date")
     known = (F.col("batch_date") < month) & (F.col("until").isNull() | (F.col("until") >= month)) & (day < month)
