@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.operators.spread import task_count
 from kontor.sinks.parquet import path_exists, write_parquet
 
 PART = "key_part"
@@ -38,7 +39,7 @@ class KeyedTable:
     def placed(self, rows: DataFrame) -> DataFrame:
         """Rows with their partition in ``PART``, dealt out to tasks by it and the key. Grouping them by
         ``PART`` and the key moves no row again, and neither does writing them."""
-        return rows.withColumn(PART, self._part).repartitionByRange(PART, *self._key)
+        return rows.withColumn(PART, self._part).repartitionByRange(task_count(rows), PART, *self._key)
 
     def merge(self, changes: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Replace the rows of the partitions that ``changes`` fall into by ``merged(stored rows,

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from kontor.operators import spread
+from kontor.plans.merges import current_orders, merge_orders, order_table
 from kontor.plans.purchases import purchase_training_set
 from kontor.schemas import RAW_ORDERS
 
@@ -30,3 +31,11 @@ def test_order_states_of_the_training_set_take_more_tasks_for_more_orders(orders
     training_set = purchase_training_set(rows)
     assert exchanges(training_set) == [("hashpartitioning", str(n))]
     assert training_set.where("month = '2024-04-01'").count() == n
+
+
+def test_a_merge_takes_more_tasks_for_more_orders(spark, orders, tmp_path):
+    n, rows = orders
+    table = order_table(spark, str(tmp_path / "orders"))
+    assert exchanges(table.placed(rows)) == [("rangepartitioning", str(n))]
+    assert merge_orders(table, rows) == merge_orders(table, rows) == n
+    assert current_orders(table).count() == n
