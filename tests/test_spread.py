@@ -4,11 +4,13 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kontor.operators import spread
+from kontor.plans import inputs
 from kontor.plans.merges import current_orders, merge_orders, order_table
 from kontor.plans.purchases import purchase_training_set
-from kontor.schemas import RAW_ORDERS
+from kontor.schemas import RAW_ORDERS, SOURCE_CUSTOMERS
 
 DAY = dt.date(2024, 3, 1)
 
@@ -39,3 +41,14 @@ def test_a_merge_takes_more_tasks_for_more_orders(spark, orders, tmp_path):
     assert exchanges(table.placed(rows)) == [("rangepartitioning", str(n))]
     assert merge_orders(table, rows) == merge_orders(table, rows) == n
     assert current_orders(table).count() == n
+
+
+def test_revenue_totals_take_more_tasks_for_more_orders(spark, orders, tmp_path):
+    n, rows = orders
+    rows.unionByName(rows).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    accounts = [(f"C{i}", "A", "a@x", "basic", None, True, None) for i in range(n)]
+    spark.createDataFrame(accounts, SOURCE_CUSTOMERS).write.parquet(str(tmp_path / "reader_accounts.parquet"))
+    totals = inputs.totals_by_segment(spark, str(tmp_path), ["order_year", "order_month", "order_day"])
+    assert exchanges(totals) == [("hashpartitioning", str(2 * n))] * 3
+    by_segment = totals.groupBy("customer_segment").agg(F.sum("order_rows"), F.sum("revenue"))
+    assert [tuple(r) for r in by_segment.collect()] == [("basic", n, 10.0 * n)]
