@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor.functions.columns import normalize_text
 from kontor.operators.cleaning import positive_amounts
-from kontor.operators.spread import spread_by
+from kontor.operators.spread import task_count
 from kontor.operators.versions import order_states
 
 FIRST_MONTH, LAST_MONTH = _dt.date(2024, 2, 1), _dt.date(2024, 12, 1)
@@ -20,23 +20,37 @@ def purchase_training_set(raw_orders: DataFrame, first: _dt.date = FIRST_MONTH,
     """One row per month from ``first`` to ``last`` and customer with an order known before it began.
 
     A state of an order is known to the months that begin after its batch and not after the order's
-    next one, so a row delivered later changes nothing but ``ordered``. States are dealt to their months
-    and added up within each task, and no past state of the orders is built anew."""
+    next one, so a row delivered later changes nothing but ``ordered``. No past state of the orders is
+    built anew.
+
+    States are first added up per customer and order day, so a customer with very many orders does not meet
+    one task with all of them. Of the batches only the month is kept, which decides alone for what months a
+    state is known. Every step takes as many tasks as the orders need."""
+    tasks = task_count(raw_orders)
+    states = positive_amounts(order_states(raw_orders.repartition(tasks, "order_id"))) \
+        .where("customer_id IS NOT NULL AND order_date IS NOT NULL").select(
+            "customer_id", F.to_date("order_date").alias("day"), F.trunc("batch_date", "month").alias("since"),
+            F.trunc("until", "month").alias("until"),
+            F.coalesce(normalize_text("status").isin("cancelled", "refunded"), F.lit(False)).alias("cancelled"), "amount")
+    days = states.repartition(tasks, "customer_id", "day").groupBy("customer_id", "day", "since", "until", "cancelled").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"))
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    states = positive_amounts(order_states(spread_by(raw_orders, "order_id"))).where("customer_id IS NOT NULL AND order_date IS NOT NULL") \
-        .withColumn("month", F.explode(months))
-    month, day = F.col("month"), F.to_date("order_date")
-    known = (F.col("batch_date") < month) & (F.col("until").isNull() | (F.col("until") >= month)) & (day < month)
+    month, day = F.col("month"), F.col("day")
+    known = (F.col("since") < month) & (F.col("until").isNull() | (F.col("until") >= month)) & (day < month)
     recent = known & (day >= F.date_sub("month", 90))
-    bought = F.col("until").isNull() & (F.trunc("order_date", "month") == month)
-    cancelled = known & F.coalesce(normalize_text("status").isin("cancelled", "refunded"), F.lit(False))
-    return states.where(known | bought).groupBy("month", "customer_id").agg(
-        F.count_if(known).alias("orders_before"),
-        F.date_diff("month", F.max(F.when(known, day))).alias("days_since_last"),
-        F.count_if(recent).alias("orders_90d"),
-        F.coalesce(F.sum(F.when(recent, F.col("amount"))), F.lit(0.0)).alias("revenue_90d"),
-        F.count_if(cancelled).alias("cancelled_before"),
-        F.coalesce(F.bool_or(bought), F.lit(False)).alias("ordered")).where("orders_before > 0")
+    bought = F.col("until").isNull() & (F.trunc("day", "month") == month)
+
+    def total(column: str, rows: Column, none: int | float = 0) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(none))
+
+    return days.repartition(tasks, "customer_id").withColumn("month", F.explode(months)).where(known | bought) \
+        .groupBy("month", "customer_id").agg(
+            total("orders", known).alias("orders_before"),
+            F.date_diff("month", F.max(F.when(known, day))).alias("days_since_last"),
+            total("orders", recent).alias("orders_90d"),
+            total("revenue", recent, 0.0).alias("revenue_90d"),
+            total("orders", known & F.col("cancelled")).alias("cancelled_before"),
+            F.coalesce(F.bool_or(bought), F.lit(False)).alias("ordered")).where("orders_before > 0")
 
 
 def purchase_propensity(training_set: DataFrame, month: _dt.date = LAST_MONTH) -> DataFrame:

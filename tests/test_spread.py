@@ -31,10 +31,15 @@ def exchanges(df) -> list[str]:
 def test_order_states_of_the_training_set_take_more_tasks_for_more_orders(orders):
     n, rows = orders
     training_set = purchase_training_set(rows)
-    assert exchanges(training_set) == [("hashpartitioning", str(n))]
+    assert exchanges(training_set) == [("hashpartitioning", str(n))] * 3
     assert training_set.where("month = '2024-04-01'").count() == n
 
 
+def test_customers_of_the_training_set_take_more_tasks_for_more_orders(orders):
+    n, rows = orders
+    assert purchase_training_set(rows).rdd.getNumPartitions() == n
+
+
 def test_a_merge_takes_more_tasks_for_more_orders(spark, orders, tmp_path):
     n, rows = orders
     table = order_table(spark, str(tmp_path / "orders"))
